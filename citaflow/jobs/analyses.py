@@ -1,9 +1,12 @@
-"""Analysis jobs over the built warehouse.
+"""Analysis jobs over the warehouse.
 
 The four stored analyses replace their result tables in the default layer:
 ``annual_profit``, ``cost_scenario``, ``completion_by_budget`` and
 ``profit_forecast``; the forecast reads the stored results of the first two.
-The other jobs are read-only reports over the same objects.
+``analyses_run`` builds the warehouse objects first and runs all four over the
+stored dimension and fact.  A single analysis reads the dimension view and a
+fact planned straight from the raw tables (:func:`lazy_inputs`), so nothing it
+does not need is written.  The other jobs are read-only reports.
 """
 
 from __future__ import annotations
@@ -24,53 +27,79 @@ from citaflow.jobs.warehouse import (
     open_catalog,
 )
 from citaflow.plans import analyses as an
+from citaflow.plans import warehouse as wh
 from citaflow.sources.catalog import Catalog
 
 # Stored analysis results, in the order they run.
 ANALYSIS_TABLES = ("annual_profit", "cost_scenario", "completion_by_budget", "profit_forecast")
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Catalog:
-    cat = open_catalog(spark, data_dir)
-    build_dimension(cat)
-    build_fact(cat)
-    return cat
+class Inputs:
+    """The dimension, fact and raw inputs one analysis reads."""
 
+    def __init__(self, cat: Catalog, fact: DataFrame):
+        self.cat = cat
+        self.fact = fact
 
-def _dimension(cat: Catalog) -> DataFrame:
-    return cat.read("service_dimension", CLEAN)
+    @property
+    def dimension(self) -> DataFrame:
+        return self.cat.read("service_dimension", CLEAN)
 
+    @property
+    def packages(self) -> DataFrame:
+        return self.cat.spark.table(self.cat.raw("service_packages"))
 
-def _fact(cat: Catalog) -> DataFrame:
-    return cat.read("appointment_fact", DEFAULT)
+    @property
+    def services(self) -> DataFrame:
+        return self.cat.spark.table(self.cat.raw("service_catalog"))
 
 
-def _packages(cat: Catalog) -> DataFrame:
-    return cat.spark.table(cat.raw("service_packages"))
+def built_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """Build the warehouse objects, then read the stored dimension and fact."""
+    cat = open_catalog(spark, data_dir)
+    build_dimension(cat)
+    build_fact(cat)
+    return Inputs(cat, cat.read("appointment_fact", DEFAULT))
+
 
+def lazy_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The dimension view and a fact planned straight from the raw tables.
 
-def _services(cat: Catalog) -> DataFrame:
-    return cat.spark.table(cat.raw("service_catalog"))
+    A single analysis does not need the request table stored first: with the
+    fact as one lazy plan, Catalyst prunes every column the analysis does not
+    use (an annual profit reads only request time and status) and nothing
+    intermediate is written.
+    """
+    cat = open_catalog(spark, data_dir)
+    build_dimension(cat)
+    raw = cat.spark.table
+    services = raw(cat.raw("service_catalog"))
+    requests = wh.user_requests(raw(cat.raw("portal_users")), raw(cat.raw("identity_docs")), services)
+    return Inputs(cat, wh.appointment_fact(requests, services))
 
 
-def store_annual_profit(cat: Catalog) -> DataFrame:
-    cat.store_table(an.annual_profit(_dimension(cat), _fact(cat)), "annual_profit", DEFAULT)
+def store_annual_profit(inp: Inputs) -> DataFrame:
+    cat = inp.cat
+    cat.store_table(an.annual_profit(inp.dimension, inp.fact), "annual_profit", DEFAULT)
     return cat.read("annual_profit", DEFAULT).orderBy("year")
 
 
-def store_cost_scenario(cat: Catalog) -> DataFrame:
-    cat.store_table(an.cost_scenario(_dimension(cat), _packages(cat)), "cost_scenario", DEFAULT)
+def store_cost_scenario(inp: Inputs) -> DataFrame:
+    cat = inp.cat
+    cat.store_table(an.cost_scenario(inp.dimension, inp.packages), "cost_scenario", DEFAULT)
     return cat.read("cost_scenario", DEFAULT).orderBy("year")
 
 
-def store_completion_by_budget(cat: Catalog) -> DataFrame:
+def store_completion_by_budget(inp: Inputs) -> DataFrame:
+    cat = inp.cat
     cat.store_table(
-        an.completion_by_budget(_fact(cat), _dimension(cat)), "completion_by_budget", DEFAULT
+        an.completion_by_budget(inp.fact, inp.dimension), "completion_by_budget", DEFAULT
     )
     return cat.read("completion_by_budget", DEFAULT).orderBy("budget")
 
 
-def store_profit_forecast(cat: Catalog) -> DataFrame:
+def store_profit_forecast(inp: Inputs) -> DataFrame:
+    cat = inp.cat
     profit = cat.read("annual_profit", DEFAULT)
     scenario = cat.read("cost_scenario", DEFAULT)
     cat.store_table(an.profit_forecast(profit, scenario), "profit_forecast", DEFAULT)
@@ -78,10 +107,10 @@ def store_profit_forecast(cat: Catalog) -> DataFrame:
 
 
 def _stored_profit_and_cost(spark: SparkSession, data_dir: str):
-    cat = _warehouse(spark, data_dir)
-    store_annual_profit(cat)
-    store_cost_scenario(cat)
-    return cat, cat.read("annual_profit", DEFAULT), cat.read("cost_scenario", DEFAULT)
+    inp = lazy_inputs(spark, data_dir)
+    store_annual_profit(inp)
+    store_cost_scenario(inp)
+    return inp, inp.cat.read("annual_profit", DEFAULT), inp.cat.read("cost_scenario", DEFAULT)
 
 
 # --------------------------------------------------------------------------
@@ -90,34 +119,35 @@ def _stored_profit_and_cost(spark: SparkSession, data_dir: str):
 
 def annual_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly profit per service; replaces table default.annual_profit."""
-    return store_annual_profit(_warehouse(spark, data_dir))
+    return store_annual_profit(lazy_inputs(spark, data_dir))
 
 
 def cost_scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if operating cost; replaces table default.cost_scenario."""
     cat = open_catalog(spark, data_dir)
     build_dimension(cat)
-    return store_cost_scenario(cat)
+    return store_cost_scenario(Inputs(cat, None))
 
 
 def completion_by_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled completion counts; replaces table default.completion_by_budget."""
-    return store_completion_by_budget(_warehouse(spark, data_dir))
+    return store_completion_by_budget(lazy_inputs(spark, data_dir))
 
 
 def profit_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression over the stored profit and cost results; replaces default.profit_forecast."""
-    cat, _, _ = _stored_profit_and_cost(spark, data_dir)
-    return store_profit_forecast(cat)
+    inp, _, _ = _stored_profit_and_cost(spark, data_dir)
+    return store_profit_forecast(inp)
 
 
 def analyses_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the four analyses in order and report each stored table's row count."""
-    cat = _warehouse(spark, data_dir)
-    store_annual_profit(cat)
-    store_cost_scenario(cat)
-    store_completion_by_budget(cat)
-    store_profit_forecast(cat)
+    """Build the warehouse, run the four analyses in order, report stored row counts."""
+    inp = built_inputs(spark, data_dir)
+    cat = inp.cat
+    store_annual_profit(inp)
+    store_cost_scenario(inp)
+    store_completion_by_budget(inp)
+    store_profit_forecast(inp)
     parts = [
         cat.read(name, DEFAULT).select(
             F.lit(name).alias("name"), F.count(F.lit(1)).alias("row_count")
@@ -132,28 +162,29 @@ def analyses_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_profit_per_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly profit per service from that service's own completed appointments."""
-    cat = _warehouse(spark, data_dir)
-    return an.annual_profit_per_service(_dimension(cat), _fact(cat), _services(cat))
+    inp = lazy_inputs(spark, data_dir)
+    return an.annual_profit_per_service(inp.dimension, inp.fact, inp.services)
 
 
 def completion_by_service_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """2020-2021 appointments by service, year, budget share and status."""
-    cat = _warehouse(spark, data_dir)
-    return an.completion_by_service_year(_fact(cat), _dimension(cat), _services(cat))
+    inp = lazy_inputs(spark, data_dir)
+    return an.completion_by_service_year(inp.fact, inp.dimension, inp.services)
 
 
 def cost_scenario_by_package_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost scenario for every package name, as 64-bit integers."""
     cat = open_catalog(spark, data_dir)
     build_dimension(cat)
-    return an.cost_scenario_by_package(_dimension(cat), _packages(cat))
+    inp = Inputs(cat, None)
+    return an.cost_scenario_by_package(inp.dimension, inp.packages)
 
 
 def annual_profit_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit totals per year and overall, from the stored annual profit."""
-    cat = _warehouse(spark, data_dir)
-    store_annual_profit(cat)
-    return an.annual_profit_rollup(cat.read("annual_profit", DEFAULT))
+    inp = lazy_inputs(spark, data_dir)
+    store_annual_profit(inp)
+    return an.annual_profit_rollup(inp.cat.read("annual_profit", DEFAULT))
 
 
 def profit_forecast_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +219,9 @@ def forecast_feature_arrays_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def profit_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's profit per service from a straight-line trend."""
-    cat = _warehouse(spark, data_dir)
-    store_annual_profit(cat)
-    return an.profit_trend_forecast(cat.read("annual_profit", DEFAULT))
+    inp = lazy_inputs(spark, data_dir)
+    store_annual_profit(inp)
+    return an.profit_trend_forecast(inp.cat.read("annual_profit", DEFAULT))
 
 
 def completed_requests_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:

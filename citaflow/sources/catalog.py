@@ -25,6 +25,9 @@ LANDING_LAYER = "landing"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Raw-table registrations made by this process: (application id, name) -> location.
+_REGISTERED: dict[tuple[str, str], str] = {}
+
 
 def layer_name(layer: str | None) -> str:
     """Normalise a layer name: trimmed and lower case, as the catalog keeps it.
@@ -128,13 +131,22 @@ class Catalog:
         The entries point at the files in place; nothing is copied.  A later
         call with another folder re-points them.
         """
+        app = self.spark.sparkContext.applicationId
+        pending = [
+            name for name in names
+            if _REGISTERED.get((app, name)) != table_path(data_dir, name)
+            or not self.spark.catalog.tableExists(f"{LANDING_LAYER}.{name}")
+        ]
+        if not pending:
+            return
         layer = self.ensure_layer(LANDING_LAYER)
-        for name in names:
+        for name in pending:
             self._drop(name, layer)
+            path = table_path(data_dir, name)
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(name, layer)} USING parquet "
-                f"LOCATION '{table_path(data_dir, name)}'"
+                f"CREATE TABLE {self.qualified(name, layer)} USING parquet LOCATION '{path}'"
             )
+            _REGISTERED[(app, name)] = path
 
     def raw(self, name: str) -> str:
         """Qualified name of a registered raw table, for SQL models."""
