@@ -107,6 +107,8 @@ def _landing(spark, rows, folder, files):
         if not os.path.exists(path):
             cols = list(zip(*[rows[j] for j in chunk]))
             pq.write_table(pa.table([list(c) for c in cols], schema=schema), path)
+            # Files arrive in order: the stream source orders them by modification time.
+            os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
 
 def test_stream_counts_resume_exactly_once(spark):
@@ -163,3 +165,25 @@ def test_layer_names_are_validated(spark):
     assert ensure_checkpoint_dir(spark)
     with pytest.raises(ValueError):
         layer_name("bad-name")
+
+
+def test_windowed_counts_drop_late_rows_in_any_time_zone(spark):
+    rows = [
+        (1, "A", "B", 1, datetime(2021, 3, 1, 10, 0)),
+        (2, "C", "D", 0, datetime(2021, 6, 1, 9, 0)),
+        (3, "E", "F", 1, datetime(2021, 12, 1, 8, 0)),
+        (4, "G", "H", 1, datetime(2021, 1, 1, 8, 0)),   # arrives after the watermark passed it
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        base = tempfile.mkdtemp(prefix="citaflow-window-")
+        landing, sink, ckpt = (os.path.join(base, x) for x in ("landing", "sink", "ckpt"))
+        _landing(spark, rows, landing, [[0, 1], [2], [3]])
+        # The last December window is still open when the stream drains.
+        stream = sr.read_landing(spark, landing, spark.createDataFrame([], fx.USERS_SCHEMA).schema)
+        sr.run_until_drained(sr.append_to_folder(sr.windowed_request_counts(stream), sink, ckpt))
+        got = sorted((r.window_start, r.requests, r.completed) for r in spark.read.parquet(sink).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(datetime(2021, 3, 1), 1, 1), (datetime(2021, 6, 1), 1, 0)]
