@@ -64,6 +64,12 @@ def identity_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.identity_dedup(t("identity_docs"))
 
 
+def identity_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose identity rows disagree on the document number."""
+    _, t = _raw(spark, data_dir)
+    return ac.identity_conflicts(t("identity_docs"))
+
+
 def late_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfilled requests far behind earlier-numbered accounts."""
     _, t = _raw(spark, data_dir)
@@ -146,6 +152,18 @@ def regional_visits_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.regional_visits_rank(t("regional_visits"))
 
 
+def regional_visits_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each region's visits."""
+    _, t = _raw(spark, data_dir)
+    return st.regional_visits_growth(t("regional_visits"))
+
+
+def budget_execution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating cost as a share of each year's budget."""
+    _, t = _raw(spark, data_dir)
+    return st.budget_execution(t("annual_budget"))
+
+
 # --------------------------------------------------------------------------
 # check SQL over the raw tables (DuckDB dialect)
 # --------------------------------------------------------------------------
@@ -291,3 +309,32 @@ SELECT year, region_code, visits,
        CAST(rank() OVER (PARTITION BY year ORDER BY visits DESC) AS INTEGER) AS rank
 FROM y
 """
+
+IDENTITY_CONFLICTS_CHECK_SQL = f"""
+WITH n AS (SELECT id, {_NORM} AS num FROM identity_docs)
+SELECT id, count(*) AS rows, count(DISTINCT num) AS numbers,
+       min(num) AS first_number, max(num) AS last_number
+FROM n GROUP BY id HAVING count(DISTINCT num) >= 2
+"""
+
+REGIONAL_VISITS_GROWTH_CHECK_SQL = f"""
+WITH y AS (SELECT region_code, year, CAST(sum(visits) AS BIGINT) AS visits
+           FROM {_DISTINCT_VISITS} v GROUP BY ALL)
+SELECT region_code, year, visits,
+       visits - lag(visits) OVER (PARTITION BY region_code ORDER BY year) AS change,
+       CASE WHEN lag(visits) OVER (PARTITION BY region_code ORDER BY year) <> 0
+            THEN (visits - lag(visits) OVER (PARTITION BY region_code ORDER BY year))
+                 / lag(visits) OVER (PARTITION BY region_code ORDER BY year) END AS growth
+FROM y
+"""
+
+BUDGET_EXECUTION_CHECK_SQL = """
+WITH y AS (
+  SELECT year, CAST(sum(budget) AS BIGINT) AS budget,
+         CAST(CASE WHEN count(*) = count(cost) THEN sum(cost) END AS BIGINT) AS cost
+  FROM (SELECT DISTINCT year, budget, cost FROM annual_budget) t GROUP BY year
+), s AS (SELECT *, CASE WHEN budget <> 0 THEN cost / budget END AS cost_share FROM y)
+SELECT CAST(year AS INTEGER) AS year, budget, cost, cost_share,
+       cost_share - lag(cost_share) OVER (ORDER BY year) AS share_change
+FROM s
+"""

@@ -179,6 +179,25 @@ def identity_dedup(identities: DataFrame) -> DataFrame:
     )
 
 
+def identity_conflicts(identities: DataFrame) -> DataFrame:
+    """Accounts whose identity rows carry two or more different document numbers.
+
+    Numbers are normalised as in :func:`identity_dedup`; one row per such
+    account with the number of rows, of distinct numbers, and the smallest and
+    largest number, so the conflicting pair can be reviewed.
+    """
+    norm = normalised_national_id("national_id")
+    per_id = identities.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(norm).alias("numbers"),
+        F.min(norm).alias("first_number"),
+        F.max(norm).alias("last_number"),
+    )
+    return per_id.filter(F.col("numbers") >= 2).select(
+        "id", "rows", F.col("numbers").cast("long").alias("numbers"), "first_number", "last_number"
+    )
+
+
 def late_requests(users: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Dated requests more than ``days`` days older than any earlier-numbered account's.
 
@@ -272,6 +291,7 @@ __all__ = [
     "approx_distinct_national_ids_per_year",
     "completion_by_age_band",
     "export_users_by_year",
+    "identity_conflicts",
     "identity_dedup",
     "late_requests",
     "monthly_request_volume",
