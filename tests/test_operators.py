@@ -111,3 +111,22 @@ def test_truncate_to_int_goes_toward_zero(spark):
     df = spark.createDataFrame([(2.9,), (-2.9,), (None,)], "x double")
     got = [r.v for r in df.select(truncate_to_int("x").alias("v")).collect()]
     assert got == [2, -2, None]
+
+
+def test_hot_sort_key_still_spreads_over_partitions(spark):
+    from citaflow.operators.numbering import sort_and_checkpoint
+
+    # A third of the rows share one request time; the id breaks the ties.
+    n = 3000
+    rows = [(i, 0 if i % 3 == 0 else i) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, t long").repartition(4)
+    # Small data would be coalesced into one partition; look at the range split itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sorted_df = sort_and_checkpoint(df, ["t", "id"])
+        sizes = [r["count"] for r in sorted_df.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == n and max(sizes) < n / 3
+    got = number_rows(df, ["t", "id"], "n").filter(F.col("t") == 0).agg(F.max("n")).first()[0]
+    assert got == n // 3
