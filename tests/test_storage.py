@@ -187,3 +187,19 @@ def test_windowed_counts_drop_late_rows_in_any_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [(datetime(2021, 3, 1), 1, 1), (datetime(2021, 6, 1), 1, 0)]
+
+
+def test_export_replaces_only_the_years_present(spark):
+    from citaflow.plans.accounts import export_users_by_year
+
+    folder = tempfile.mkdtemp(prefix="citaflow-export-") + "/users"
+    users = spark.createDataFrame(fx.USERS, fx.USERS_SCHEMA)
+    export_users_by_year(users, folder)
+    # A second run with only the 2020 accounts, one of them changed.
+    changed = users.filter(F.year("created_at") == 2020).withColumn("first_name", F.lit("New"))
+    export_users_by_year(changed, folder)
+    back = spark.read.parquet(folder)
+    assert back.count() == len(fx.USERS)
+    names = {r.id: r.first_name for r in back.collect()}
+    assert names[2] == "New" and names[4] == "Gama " and names[1] == "Admin"
+    assert back.filter(F.col("request_year").isNull()).count() == 1
