@@ -130,3 +130,21 @@ def test_hot_sort_key_still_spreads_over_partitions(spark):
     assert sum(sizes) == n and max(sizes) < n / 3
     got = number_rows(df, ["t", "id"], "n").filter(F.col("t") == 0).agg(F.max("n")).first()[0]
     assert got == n // 3
+
+
+def test_skew_aware_join_equals_the_plain_join(spark):
+    from citaflow.operators.joins import hot_keys, skew_aware_join
+
+    # One name holds a third of both sides; the others are rare.
+    left = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else f"n{i % 40}") for i in range(300)], "asset_id long, name string"
+    )
+    right = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else f"n{i % 40}", f"p{i}") for i in range(300)], "name string, item string"
+    )
+    assert [r.name for r in hot_keys(right, "name", 0.2).collect()] == ["hot"]
+    got = sorted(skew_aware_join(left, right, "name", "asset_id", salts=8, hot_share=0.2,
+                                 min_rows=10).collect())
+    want = sorted(left.join(right, "name").collect())
+    assert got == want and len(got) == 100 * 100 + sum(
+        1 for a in range(300) if a % 3 for b in range(300) if b % 3 and a % 40 == b % 40)
