@@ -148,3 +148,35 @@ def test_skew_aware_join_equals_the_plain_join(spark):
     want = sorted(left.join(right, "name").collect())
     assert got == want and len(got) == 100 * 100 + sum(
         1 for a in range(300) if a % 3 for b in range(300) if b % 3 and a % 40 == b % 40)
+
+
+def test_column_helpers(spark):
+    from pyspark.sql.types import DoubleType, LongType
+
+    from citaflow.functions.columns import (
+        concat_null_safe,
+        length_trimmed,
+        load_timestamp,
+        normalised_national_id,
+        typed_divide,
+    )
+
+    df = spark.createDataFrame(
+        [("Ana", None, "abc  ", " 1-2345-6789 ", 7, 2), (None, "Ruiz", "", "000000000", -7, 2),
+         ("Eva", "Paz", None, "", 7, None)],
+        "a string, b string, t string, n string, x long, y long",
+    )
+    rows = df.select(
+        concat_null_safe("a", F.lit(" "), "b").alias("name"),
+        length_trimmed("t").alias("len"),
+        normalised_national_id("n").alias("num"),
+        typed_divide("x", "y", LongType(), LongType()).alias("idiv"),
+        typed_divide("x", "y", DoubleType(), LongType()).alias("fdiv"),
+        load_timestamp("2030-01-02 03:04:05").alias("ts"),
+    ).collect()
+    assert [r.name for r in rows] == ["Ana ", " Ruiz", "Eva Paz"]
+    assert [r.len for r in rows] == [3, 0, None]
+    assert [r.num for r in rows] == ["123456789", None, None]
+    assert [r.idiv for r in rows] == [3, -3, None]
+    assert rows[0].fdiv == 3.5
+    assert rows[0].ts == datetime(2030, 1, 2, 3, 4, 5)
