@@ -180,3 +180,24 @@ def test_column_helpers(spark):
     assert [r.idiv for r in rows] == [3, -3, None]
     assert rows[0].fdiv == 3.5
     assert rows[0].ts == datetime(2030, 1, 2, 3, 4, 5)
+
+
+@SETTINGS
+@given(
+    budgets=st.lists(st.integers(min_value=0, max_value=10**12), min_size=1, max_size=4),
+    services=st.integers(min_value=1, max_value=9),
+)
+def test_equal_split_loses_less_than_the_divisor(spark, budgets, services):
+    from citaflow.plans.warehouse import budget_allocation
+
+    catalogue = spark.createDataFrame(
+        [(i, f"s{i}", 1, 100 + i) for i in range(services)], "service_id long, service string, est_days int, price long"
+    )
+    budget = spark.createDataFrame(
+        [(2000 + i, b, b // 2) for i, b in enumerate(budgets)], "year int, budget long, cost long"
+    )
+    rows = budget_allocation(catalogue, budget).collect()
+    for i, b in enumerate(budgets):
+        shares = [r.service_budget for r in rows if r.year == 2000 + i]
+        assert len(shares) == services
+        assert 0 <= b - sum(shares) < services
