@@ -27,6 +27,8 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 # Raw-table registrations made by this process: (application id, name) -> location.
 _REGISTERED: dict[tuple[str, str], str] = {}
+# View definitions stored by this process: (application id, layer, name) -> SQL.
+_VIEWS: dict[tuple[str, str, str], str] = {}
 
 
 def layer_name(layer: str | None) -> str:
@@ -111,9 +113,16 @@ class Catalog:
     def store_view(self, sql: str, name: str, layer: str | None = None) -> DataFrame:
         """Create or replace view ``layer.name`` defined by ``sql`` over catalog names."""
         layer = self.ensure_layer(layer)
-        if self._kind(name, layer) == "table":
+        key = (self.spark.sparkContext.applicationId, layer, name)
+        kind = self._kind(name, layer)
+        # Views resolve their inputs by name when read, so an identical
+        # definition stored earlier in this session is already current.
+        if kind == "view" and _VIEWS.get(key) == sql:
+            return self.read(name, layer)
+        if kind == "table":
             self._drop(name, layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {sql}")
+        _VIEWS[key] = sql
         return self.read(name, layer)
 
     # reads ----------------------------------------------------------------
