@@ -157,6 +157,8 @@ def cost_scenario_by_package(
     )
     dim = _distinct_dimension(dimension, ["service", "year", "annual_cost"])
     value = F.col("annual_cost") / F.lit(divisor) + F.col("p") * F.lit(periods) * F.lit(rate)
+    # The result is defined as every package against every dimension row: a
+    # product of two small, fixed-size tables (packages and service-years).
     return prices.crossJoin(dim).select(
         "package", "service", F.col("year").cast("int").alias("year"), "annual_cost",
         truncate_to_int(value, "long").alias("new_cost"),
@@ -257,10 +259,10 @@ def forecast_train_test_split(profit: DataFrame, scenario: DataFrame) -> DataFra
 
 
 def _score(rows: DataFrame, fit: DataFrame) -> DataFrame:
-    # The fit is a global aggregate: exactly one row, so the cross join
-    # replicates a single row to every task.
-    return rows.crossJoin(F.broadcast(fit.select("intercept", "slope"))).withColumn(
-        "prediction", F.col("intercept") + F.col("slope") * F.col("annual_cost")
+    # The fit is a global aggregate: one scalar subquery, evaluated once.
+    line = fit.select(F.struct("intercept", "slope")).scalar()
+    return rows.withColumn(
+        "prediction", line.getField("intercept") + line.getField("slope") * F.col("annual_cost")
     )
 
 
