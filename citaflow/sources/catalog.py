@@ -138,7 +138,9 @@ class Catalog:
         """Register the raw Parquet tables as ``landing.<name>``.
 
         The entries point at the files in place; nothing is copied.  A later
-        call with another folder re-points them.
+        call with another folder re-points them.  Tables absent from the
+        folder are left unregistered, so a job that does not read them still
+        runs.
         """
         app = self.spark.sparkContext.applicationId
         pending = [
@@ -152,11 +154,20 @@ class Catalog:
         for name in pending:
             self._drop(name, layer)
             path = table_path(data_dir, name)
+            if not self._exists(path):
+                _REGISTERED.pop((app, name), None)
+                continue
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(name, layer)} USING parquet LOCATION '{path}'"
             )
             _REGISTERED[(app, name)] = path
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return hpath.getFileSystem(conf).exists(hpath)
+
     def raw(self, name: str) -> str:
         """Qualified name of a registered raw table, for SQL models."""
         return f"{LANDING_LAYER}.{_object_name(name)}"

@@ -203,3 +203,16 @@ def test_export_replaces_only_the_years_present(spark):
     names = {r.id: r.first_name for r in back.collect()}
     assert names[2] == "New" and names[4] == "Gama " and names[1] == "Admin"
     assert back.filter(F.col("request_year").isNull()).count() == 1
+
+
+def test_jobs_run_when_unrelated_raw_tables_are_missing(spark):
+    import shutil
+
+    from citaflow.jobs.accounts import requests_by_year_status_job
+    from citaflow.sources.tables import table_path
+    from tests.helpers import scale_dir
+
+    folder = tempfile.mkdtemp(prefix="citaflow-partial-")
+    # Only the account table is present in this folder.
+    shutil.copy(table_path(scale_dir("sf0.001"), "portal_users"), table_path(folder, "portal_users"))
+    assert requests_by_year_status_job(spark, folder).count() > 0
