@@ -106,6 +106,12 @@ def requests_by_creator_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.requests_by_creator(t("portal_users"))
 
 
+def requests_by_weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated requests per weekday and hour of day."""
+    _, t = _raw(spark, data_dir)
+    return ac.requests_by_weekday_hour(t("portal_users"))
+
+
 def export_location(cat: Catalog, data_dir: str) -> str:
     """Export folder for one source folder, inside the default layer's location."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -338,3 +344,9 @@ SELECT CAST(year AS INTEGER) AS year, budget, cost, cost_share,
        cost_share - lag(cost_share) OVER (ORDER BY year) AS share_change
 FROM s
 """
+
+REQUESTS_BY_WEEKDAY_HOUR_CHECK_SQL = """
+SELECT CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour,
+       count(*) AS requests, CAST(sum(CASE WHEN is_active = 1 THEN 1 ELSE 0 END) AS BIGINT) AS completed
+FROM portal_users WHERE created_at IS NOT NULL GROUP BY ALL
+"""

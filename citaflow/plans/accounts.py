@@ -77,6 +77,20 @@ def monthly_request_volume(users: DataFrame) -> DataFrame:
     return monthly.withColumn("year_to_date", F.sum("requests").over(ytd))
 
 
+def requests_by_weekday_hour(users: DataFrame) -> DataFrame:
+    """Dated requests per weekday (1 = Monday ... 7 = Sunday) and hour of day.
+
+    Portal load by time slot, for staffing and capacity planning; each slot
+    that occurs gives one row with requests and completed requests.
+    """
+    dated = _dated(users)
+    weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int")
+    return dated.groupBy(weekday.alias("weekday"), F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(_completed_flag()).cast("long").alias("completed"),
+    )
+
+
 def identity_ages(identities: DataFrame) -> DataFrame:
     """Largest non-NULL age per account id."""
     return identities.groupBy("id").agg(F.max("age").alias("age"))
@@ -298,6 +312,7 @@ __all__ = [
     "orphan_identities",
     "request_sample",
     "requests_by_creator",
+    "requests_by_weekday_hour",
     "requests_by_year_status",
     "user_surrogate_keys",
     "users_quality_report",
