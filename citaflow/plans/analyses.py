@@ -267,7 +267,9 @@ def _score(rows: DataFrame, fit: DataFrame) -> DataFrame:
 
 
 def profit_forecast_by_year(profit: DataFrame, scenario: DataFrame) -> DataFrame:
-    """Fit profit on annual_cost per (service, year) pair; score a keyed 30% hold-out."""
+    """Pair profit and cost rows of the same service and year, fit one line of
+    profit on annual_cost over the training pairs, and score a keyed 30% hold-out.
+    """
     rows = profit_cost_rows(profit, scenario, on=("service", "year"))
     held_out = keyed_fraction(SPLIT_SEED, "service", "year") >= F.lit((1 - TEST_SHARE) * 2**32)
     fit = ols_fit(rows.filter(~held_out), "profit", "annual_cost")
