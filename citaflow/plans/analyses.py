@@ -10,6 +10,7 @@ hundred rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -245,7 +246,13 @@ def profit_forecast(profit: DataFrame, scenario: DataFrame, seed: int | None = N
     """
     rows = profit_cost_rows(profit, scenario)
     train, test = rows.randomSplit([1 - TEST_SHARE, TEST_SHARE], seed)
-    model = regression_pipeline(["annual_cost", "profit"], "profit").fit(train)
+    # The fit makes several passes over the training rows: keep them for its
+    # duration only.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = regression_pipeline(["annual_cost", "profit"], "profit").fit(train)
+    finally:
+        train.unpersist()
     return model.transform(test).select("service", "year", "profit", "prediction")
 
 
