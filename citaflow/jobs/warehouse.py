@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.plans import warehouse as wh
-from citaflow.sources.catalog import Catalog
+from citaflow.sources.catalog import BUCKETS_SETTING, Catalog
 
 RAW = "raw"
 CLEAN = "clean"
@@ -47,9 +47,17 @@ WAREHOUSE_OBJECTS = (
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """A catalog with the raw tables under ``data_dir`` registered."""
+    """A catalog with the raw tables under ``data_dir`` registered.
+
+    With the session setting ``citaflow.landing.buckets`` set to N > 0, the
+    account and identity tables are also copied once into tables bucketed by
+    ``id`` (N buckets), and the jobs join those without shuffling either side.
+    """
     cat = Catalog(spark)
     cat.register_raw_tables(data_dir)
+    buckets = int(spark.conf.get(BUCKETS_SETTING, "0") or 0)
+    if buckets > 0:
+        cat.import_bucketed(data_dir, buckets)
     return cat
 
 

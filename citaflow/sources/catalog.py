@@ -22,6 +22,12 @@ from citaflow.sources.tables import RAW_TABLES, table_path
 DEFAULT_LAYER = "default"
 # Layer holding the raw inputs, registered over their Parquet files.
 LANDING_LAYER = "landing"
+# Layer holding bucketed copies of the raw tables that are joined on a key.
+BUCKETED_LAYER = "landing_bucketed"
+# Raw tables joined with each other on a key, and that key.
+BUCKETED_TABLES = {"portal_users": "id", "identity_docs": "id"}
+# Session setting: bucket count for those copies (unset or 0: read the files directly).
+BUCKETS_SETTING = "citaflow.landing.buckets"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -29,6 +35,8 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _REGISTERED: dict[tuple[str, str], str] = {}
 # View definitions stored by this process: (application id, layer, name) -> SQL.
 _VIEWS: dict[tuple[str, str, str], str] = {}
+# Bucketed copies made by this process: (application id, name) -> (source, buckets).
+_BUCKETED: dict[tuple[str, str], tuple[str, int]] = {}
 
 
 def layer_name(layer: str | None) -> str:
@@ -162,6 +170,33 @@ class Catalog:
             )
             _REGISTERED[(app, name)] = path
 
+    def import_bucketed(self, data_dir: str, buckets: int) -> None:
+        """Copy the key-joined raw tables into tables bucketed and sorted by their key.
+
+        Jobs that join accounts with identity documents then read two tables
+        with the same bucketing, and the sort-merge join needs no shuffle:
+        one write per session and folder replaces a shuffle of both tables in
+        every job.
+        """
+        app = self.spark.sparkContext.applicationId
+        layer = self.ensure_layer(BUCKETED_LAYER)
+        for name, key in BUCKETED_TABLES.items():
+            source = table_path(data_dir, name)
+            if _REGISTERED.get((app, name)) != source:
+                continue
+            if _BUCKETED.get((app, name)) == (source, buckets) and self.spark.catalog.tableExists(
+                f"{layer}.{name}"
+            ):
+                continue
+            self._drop(name, layer)
+            (
+                self.spark.table(f"{LANDING_LAYER}.{name}").write.mode("overwrite")
+                .format("parquet").bucketBy(buckets, key).sortBy(key)
+                .option("path", f"{self.layer_location(layer)}/{name}")
+                .saveAsTable(f"{layer}.{name}")
+            )
+            _BUCKETED[(app, name)] = (source, buckets)
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -169,7 +204,11 @@ class Catalog:
         return hpath.getFileSystem(conf).exists(hpath)
 
     def raw(self, name: str) -> str:
-        """Qualified name of a registered raw table, for SQL models."""
+        """Qualified name of a raw table for SQL models (its bucketed copy when made)."""
+        app = self.spark.sparkContext.applicationId
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0") or 0)
+        if buckets > 0 and _BUCKETED.get((app, name)) == (_REGISTERED.get((app, name)), buckets):
+            return f"{BUCKETED_LAYER}.{_object_name(name)}"
         return f"{LANDING_LAYER}.{_object_name(name)}"
 
 
