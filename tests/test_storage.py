@@ -216,3 +216,18 @@ def test_jobs_run_when_unrelated_raw_tables_are_missing(spark):
     # Only the account table is present in this folder.
     shutil.copy(table_path(scale_dir("sf0.001"), "portal_users"), table_path(folder, "portal_users"))
     assert requests_by_year_status_job(spark, folder).count() > 0
+
+
+def test_parallel_jdbc_ranges_lose_and_double_nothing(spark):
+    import uuid
+
+    from citaflow.sources.jdbc import jdbc_overwrite, jdbc_scan
+
+    url = f"jdbc:derby:memory:ranges_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i if i % 7 else None, f"v{i}") for i in range(200)]
+    jdbc_overwrite(spark.createDataFrame(rows, "k long, v string"), url, "t", properties=props)
+    for parts, bounds in ((1, None), (5, None), (16, (50, 60)), (3, (-1000, 1000))):
+        back = jdbc_scan(spark, url, "t", "k", parts, bounds, props)
+        got = sorted((r.k if r.k is not None else -1, r.v) for r in back.collect())
+        assert got == sorted((k if k is not None else -1, v) for k, v in rows), (parts, bounds)
