@@ -14,12 +14,15 @@ Layout:
 * ``functions`` - column expressions whose semantics differ from Spark's
   defaults (null-safe concatenation, integer division, keyed hashing, ...).
 * ``operators`` - reusable DataFrame operators: gap-free numbering, keyed
-  sampling, packed-list unpacking, least-squares fits.
+  sampling, packed-list unpacking, skew-aware and size-checked joins,
+  least-squares fits.
 * ``plans``     - the warehouse models and analyses as DataFrame -> DataFrame
   functions.
 * ``streaming`` - Structured Streaming and incremental variants.
 * ``jobs``      - runnable jobs: each takes ``(spark, data_dir)``, reads the
   raw tables under ``data_dir``, runs one plan and performs its storage steps.
+
+``python -m citaflow`` lists and runs the jobs from a shell.
 """
 
 __all__ = ["__version__"]
