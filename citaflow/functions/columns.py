@@ -115,7 +115,9 @@ def keyed_fraction(seed, *keys) -> Column:
     sample or split built on it is the same under any partitioning and on
     any engine that can compute MD5.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *[_col(k).cast("string") for k in keys])
+    # A NULL key hashes as an empty field, so the other fields keep their places.
+    parts = [F.coalesce(_col(k).cast("string"), F.lit("")) for k in keys]
+    text = F.concat_ws(":", F.lit(str(seed)), *parts)
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 

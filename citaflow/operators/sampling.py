@@ -46,6 +46,8 @@ def keyed_split_label(
     for w in weights[:-1]:
         acc += w / total
         bounds.append(acc * _SCALE)
+    if not bounds:
+        return F.lit(labels[0])
     h = keyed_fraction(seed, *keys)
     expr = None
     for bound, label in zip(bounds, labels):
