@@ -1,4 +1,15 @@
-"""Account and statistics jobs over the raw tables."""
+"""Account and statistics jobs over the raw tables.
+
+Read-only reports on the portal accounts and identity documents (request
+volumes by year, month, weekday-hour, age band and creator; identity
+de-duplication, conflicts and orphans; late requests; approximate distinct
+applicants and age quantiles; keyed samples; gap-free request numbers;
+data-quality counts) and on the two statistics feeds (driving tests, regional
+visits, budget execution).  Two jobs also store what they split off:
+``users_quarantine`` writes the request-ready and quarantined accounts, and
+``users_by_year_export`` writes accounts partitioned by request year,
+replacing only the years present in its input.
+"""
 
 from __future__ import annotations
 
