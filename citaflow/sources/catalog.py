@@ -37,6 +37,8 @@ _REGISTERED: dict[tuple[str, str], str] = {}
 _VIEWS: dict[tuple[str, str, str], str] = {}
 # Bucketed copies made by this process: (application id, name) -> (source, buckets).
 _BUCKETED: dict[tuple[str, str], tuple[str, int]] = {}
+# Layers known to exist: (application id, layer) -> location.
+_LAYERS: dict[tuple[str, str], str] = {}
 
 
 def layer_name(layer: str | None) -> str:
@@ -69,12 +71,16 @@ class Catalog:
     def ensure_layer(self, layer: str | None) -> str:
         """Create the layer when missing and return its normalised name."""
         name = layer_name(layer)
+        key = (self.spark.sparkContext.applicationId, name)
+        if key in _LAYERS and self.spark.catalog.databaseExists(name):
+            return name
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+        _LAYERS[key] = self.spark.catalog.getDatabase(name).locationUri.rstrip("/")
         return name
 
     def layer_location(self, layer: str | None) -> str:
         name = self.ensure_layer(layer)
-        return self.spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        return _LAYERS[(self.spark.sparkContext.applicationId, name)]
 
     def qualified(self, name: str, layer: str | None = None) -> str:
         return f"`{layer_name(layer)}`.`{_object_name(name)}`"
