@@ -104,12 +104,17 @@ def annual_profit_per_service(
     )
 
 
-def package_price(packages: DataFrame, package: str = DEFAULT_PACKAGE) -> Column:
-    """Lowest price of the package named exactly ``package``; fails when there is none.
-
-    A scalar subquery: it stays in the plan and is evaluated once per query.
+def package_price(
+    packages: DataFrame, package: str = DEFAULT_PACKAGE, collation: str | None = None
+) -> Column:
+    """Lowest price of the package named ``package``; fails when there is none.
+
+    Names compare byte for byte unless a ``collation`` is given (for example
+    ``UTF8_LCASE_RTRIM``).  A scalar subquery: it stays in the plan and is
+    evaluated once per query.
     """
-    lowest = packages.filter(F.col("name") == F.lit(package)).agg(
+    name = F.collate(F.col("name"), collation) if collation else F.col("name")
+    lowest = packages.filter(name == F.lit(package)).agg(
         F.min("package_price")
     ).scalar()
     return F.coalesce(
@@ -125,6 +130,7 @@ def cost_scenario(
     periods: int = DEFAULT_PERIODS,
     rate: int = DEFAULT_RATE,
     result_type: str = "int",
+    collation: str | None = None,
 ) -> DataFrame:
     """What-if cost: annual_cost / divisor + package fee * periods * rate, truncated.
 
@@ -132,7 +138,7 @@ def cost_scenario(
     ``'long'`` widens it).  Rows equal in (service, year, annual_cost,
     new_cost) collapse with ``count``; sorted by year.
     """
-    fee = package_price(packages, package) * F.lit(periods) * F.lit(rate)
+    fee = package_price(packages, package, collation) * F.lit(periods) * F.lit(rate)
     new_cost = truncate_to_int(F.col("annual_cost") / F.lit(divisor) + fee, result_type)
     return (
         dimension.select(
