@@ -114,3 +114,21 @@ def test_latest_registration_matches_brute_force(spark, regs):
         if n not in want or (t, c, p) > want[n]:
             want[n] = (t, c, p)
     assert got == want
+
+
+@SETTINGS
+@given(points=st.lists(
+    st.tuples(st.integers(1, 60), st.one_of(st.none(), st.integers(0, 400 * 24))),
+    min_size=1, max_size=30, unique_by=lambda p: p[0]))
+def test_late_requests_match_brute_force(spark, points):
+    base = datetime(2020, 1, 1)
+    rows = [(i, base + timedelta(hours=h) if h is not None else None) for i, h in points]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    got = {r.id: r.lag_days for r in ac.late_requests(df).collect()}
+    dated = sorted((i, t) for i, t in rows if t is not None)
+    want = {}
+    for i, t in dated:
+        earlier = [u for j, u in dated if j < i]
+        if earlier and max(earlier) - t > timedelta(days=30):
+            want[i] = (max(earlier) - t).days
+    assert got == want
