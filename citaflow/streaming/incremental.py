@@ -55,10 +55,14 @@ def last_applied(spark: SparkSession, root: str) -> int | None:
 
 
 def merge_batch(
-    stored: DataFrame | None, batch: DataFrame, identities: DataFrame, services: DataFrame
+    stored: DataFrame | None,
+    batch: DataFrame,
+    identities: DataFrame,
+    services: DataFrame,
+    service_count: int | None = None,
 ) -> DataFrame:
     """Stored rows with the batch's accounts replaced by their new request rows."""
-    fresh = request_rows(batch, identities, services)
+    fresh = request_rows(batch, identities, services, service_count)
     if stored is None:
         return fresh
     changed = batch.select("id").distinct()
@@ -82,11 +86,14 @@ def apply_batches(
     """
     cat = Catalog(spark)
     done = last_applied(spark, root)
+    service_count = None
     for batch_id, accounts in batches:
         if done is not None and batch_id <= done:
             continue
+        if service_count is None:
+            service_count = services.count()
         stored = spark.read.parquet(f"{root}/v{done}") if done is not None else None
-        merged = merge_batch(stored, accounts, identities, services)
+        merged = merge_batch(stored, accounts, identities, services, service_count)
         merged.write.mode("overwrite").parquet(f"{root}/v{batch_id}")
         done = batch_id
     if done is None:
