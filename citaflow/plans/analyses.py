@@ -345,11 +345,19 @@ def completed_requests_trend(users: DataFrame) -> DataFrame:
 
 
 def annual_profit_rollup(profit: DataFrame) -> DataFrame:
-    """Distinct services and total profit per year, plus a grand-total row (year NULL)."""
-    return profit.rollup("year").agg(
+    """Distinct services and total profit per year, plus a grand-total row (year NULL).
+
+    The grand total is a global aggregate, so it is present even when there
+    is no profit row at all (0 services, NULL total).
+    """
+    measures = [
         F.count_distinct("service").alias("services"),
         F.sum("profit").cast("long").alias("total_profit"),
-    ).select(F.col("year").cast("int").alias("year"), "services", "total_profit")
+    ]
+    per_year = profit.groupBy(F.col("year").cast("int").alias("year")).agg(*measures)
+    overall = profit.agg(*measures).select(F.lit(None).cast("int").alias("year"), "services",
+                                           "total_profit")
+    return per_year.unionByName(overall)
 
 
 def budget_allocation_audit(allocation: DataFrame, budget: DataFrame) -> DataFrame:
