@@ -231,3 +231,14 @@ def test_parallel_jdbc_ranges_lose_and_double_nothing(spark):
         back = jdbc_scan(spark, url, "t", "k", parts, bounds, props)
         got = sorted((r.k if r.k is not None else -1, r.v) for r in back.collect())
         assert got == sorted((k if k is not None else -1, v) for k, v in rows), (parts, bounds)
+
+
+def test_extract_keeps_long_and_empty_text(spark):
+    # Made-up request rows: a very long name, empty texts and NULLs.
+    rows = [(1, "x" * 40_000, "", 30, 1, datetime(2020, 1, 1), "Completo"),
+            (2, "", None, None, 2, datetime(2021, 5, 6, 7, 8, 9, 123456), "Incompleto")]
+    schema = ("id long, name string, national_id string, age int, service_ordinal long, "
+              "requested_at timestamp_ntz, status string")
+    requests = spark.createDataFrame(rows, schema)
+    back = sorted(extract_requests(spark, requests, num_partitions=2).collect())
+    assert back == sorted(requests.collect())
