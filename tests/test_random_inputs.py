@@ -132,3 +132,45 @@ def test_late_requests_match_brute_force(spark, points):
         if earlier and max(earlier) - t > timedelta(days=30):
             want[i] = (max(earlier) - t).days
     assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    accounts=st.lists(st.tuples(st.sampled_from([1, 0, None]), st.one_of(st.none(), st.integers(0, 900))),
+                      min_size=1, max_size=20),
+    files=st.integers(1, 4),
+)
+def test_streams_drain_to_the_batch_results(spark, accounts, files):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from citaflow.plans import warehouse as wh
+    from citaflow.streaming import requests as sr
+    from tests import fixtures as fx
+
+    base = tempfile.mkdtemp(prefix="citaflow-rstream-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    rows = [(i + 1, "N", "S", a, datetime(2020, 1, 1) + timedelta(days=d) if d is not None else None)
+            for i, (a, d) in enumerate(accounts)]
+    schema = pa.schema([("id", pa.int64()), ("first_name", pa.string()), ("last_name", pa.string()),
+                        ("is_active", pa.int32()), ("created_at", pa.timestamp("us"))])
+    for f in range(files):
+        chunk = rows[f::files]
+        if chunk:
+            path = os.path.join(landing, f"part{f}.parquet")
+            pq.write_table(pa.table([list(c) for c in zip(*chunk)], schema=schema), path)
+            os.utime(path, (1_700_000_000 + f, 1_700_000_000 + f))
+    t = fx.frames(spark, users=rows, identities=[(r[0], "1", 30) for r in rows[::2]])
+    stream_schema = t["users"].schema
+    fact = sr.appointment_fact_rows(sr.read_landing(spark, landing, stream_schema), t["identities"], t["services"])
+    sr.run_until_drained(sr.append_to_folder(fact, f"{base}/fact", f"{base}/fact_ckpt"))
+    want = wh.appointment_fact(wh.user_requests(t["users"], t["identities"], t["services"]), t["services"])
+    assert sorted(spark.read.parquet(f"{base}/fact").collect()) == sorted(want.collect())
+    counts = sr.read_landing(spark, landing, stream_schema)
+    sr.run_until_drained(sr.maintain_yearly_counts(counts, f"{base}/counts", f"{base}/counts_ckpt"))
+    got = sorted(spark.read.parquet(f"{base}/counts").collect()) if any(r[4] for r in rows) else []
+    assert got == sorted(sr.yearly_status_counts(t["users"]).collect())
