@@ -174,3 +174,37 @@ def test_streams_drain_to_the_batch_results(spark, accounts, files):
     sr.run_until_drained(sr.maintain_yearly_counts(counts, f"{base}/counts", f"{base}/counts_ckpt"))
     got = sorted(spark.read.parquet(f"{base}/counts").collect()) if any(r[4] for r in rows) else []
     assert got == sorted(sr.yearly_status_counts(t["users"]).collect())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(versions=st.lists(
+    st.tuples(st.integers(1, 8), st.integers(0, 3), st.sampled_from([1, 0, None]),
+              st.one_of(st.none(), st.integers(0, 500))),
+    min_size=1, max_size=20))
+def test_incremental_merge_ends_at_the_last_versions(spark, versions):
+    import tempfile
+
+    from citaflow.plans import warehouse as wh
+    from citaflow.streaming.incremental import apply_batches
+    from tests import fixtures as fx
+
+    def row(account, active, day):
+        when = datetime(2020, 1, 1) + timedelta(days=day) if day is not None else None
+        return (account, "N", "S", active, when)
+
+    # Each (account, batch) keeps its last generated version; batches apply in order.
+    by_batch = {}
+    for account, batch, active, day in versions:
+        by_batch.setdefault(batch, {})[account] = row(account, active, day)
+    latest = {}
+    for batch in sorted(by_batch):
+        latest.update(by_batch[batch])
+    t = fx.frames(spark, identities=[(a, "1", 30) for a in range(1, 9)] + [(2, "2", 31)])
+    feed = [(b, spark.createDataFrame(list(by_batch[b].values()), fx.USERS_SCHEMA)) for b in sorted(by_batch)]
+    root = tempfile.mkdtemp(prefix="citaflow-rincr-") + "/table"
+    got = apply_batches(spark, feed, t["identities"], t["services"], root, table="incr_random")
+    users = spark.createDataFrame(list(latest.values()), fx.USERS_SCHEMA)
+    want = sorted(wh.user_requests(users, t["identities"], t["services"]).collect())
+    assert sorted(got.collect()) == want
+    again = apply_batches(spark, feed, t["identities"], t["services"], root, table="incr_random")
+    assert sorted(again.collect()) == want
