@@ -33,7 +33,8 @@ from citaflow.sources.tables import read_table
 
 BANDS = 40
 BAND_WIDTH = 6
-COORDINATES = BANDS * BAND_WIDTH
+#: Twice as many coordinates as the bands use, for a closer estimate of similarity.
+COORDINATES = 2 * BANDS * BAND_WIDTH
 #: Standard deviations below the limit at which the sketches alone rule a pair out.
 SLACK = 4.75
 #: Members of a large bucket that are compared as one block.
