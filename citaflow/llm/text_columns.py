@@ -18,3 +18,8 @@ def text_words(text: Column) -> Column:
 def words_in(text: Column) -> Column:
     """Number of words of a text; NULL has none."""
     return F.size(text_words(text)).cast("long")
+
+
+def ascii_lower(text: Column) -> Column:
+    """Text with A to Z, and no other letter, in lower case."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
