@@ -49,7 +49,8 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame, id_column: str = "d
     ``trusted`` names the trusted documents by id.  One is added to every count,
     so that every ratio is finite.  Without a trusted text all weights are zero.
     """
-    known = trusted.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct().withColumn("known", F.lit(1))
+    # Both sides grow with the corpus, so they are merged, never broadcast.
+    known = trusted.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct().withColumn("known", F.lit(1)).hint("merge")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = (
         texts.join(known, "id", "left").select("known", text_words(F.col("text")).alias("words"))
