@@ -155,11 +155,14 @@ def top_inner_products(
     spark = table.sparkSession
     ensure_checkpoint_dir(spark)
     vectors = _scaled_vectors(table, id_column, vector_column)
-    width = max(vectors.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
+    sizes = vectors.agg(F.max(F.size("vector")).alias("width"), F.count("*").alias("rows")).first()
+    width = max(sizes["width"] or 0, 1)
     rotation = _rotation(vectors, width)
 
     def blocks(rows: DataFrame, size: int) -> DataFrame:
         ordered = rows.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
+        # A task packs several blocks, so that few are only partly filled.
+        ordered = ordered.coalesce(sizes["rows"] // (4 * size) + 1)
         return ordered.select("id", "vector").mapInArrow(lambda batches: _pack_batches(batches, width, size), _BLOCK_SCHEMA).checkpoint()
 
     candidates = blocks(vectors, BLOCK).toDF("other_ids", "other_vectors", "other_longest")

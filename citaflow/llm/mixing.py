@@ -24,7 +24,7 @@ SLOPES = (0.5, 0.0, -0.5)
 #: How often a document may be seen.
 MOST_COPIES = 3
 #: Documents of a source whose running word count one task works out.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def _repeating(values: tuple, order: Column) -> Column:

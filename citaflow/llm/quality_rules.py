@@ -9,6 +9,7 @@ expressions; the only thing that leaves the executors is two counts per bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,9 @@ from citaflow.sources.tables import read_table
 #: Hash buckets of the multinomials: the bound on what goes to the driver.
 BUCKETS = 8192
 #: Smallest mean log ratio (nats for each n-gram) of a text that is kept.
-LEAST_RATIO = -0.03
+LEAST_RATIO = -0.04
+#: Weight of the assumption that trusted texts are like the corpus, as a count for each bucket.
+PRIOR = 50
 #: Fewest words of a text that is kept.
 LEAST_WORDS = 50
 #: Largest share of words in repeated three-word runs, in percent.
@@ -29,25 +32,26 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _runs(words: Column, width: int) -> Column:
+def _runs(words: Column, width: int, reduce: Callable[[Column], Column] = lambda code: code) -> Column:
     """Hash of every run of ``width`` consecutive words."""
-    hashed = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda place: F.xxhash64(*(F.get(words, place + step) for step in range(width))),
-    )
-    return F.when(F.size(words) >= width, hashed).otherwise(F.array().cast("array<bigint>"))
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda place: reduce(F.xxhash64(*(F.get(words, place + step) for step in range(width)))))
+
+
+def _bucket(code: Column) -> Column:
+    return F.pmod(code, F.lit(BUCKETS)).cast("int")
 
 
 def _ngram_buckets(words: Column) -> Column:
-    hashed = F.concat(F.transform(words, lambda word: F.xxhash64(word)), _runs(words, 2))
-    return F.transform(hashed, lambda value: F.pmod(value, F.lit(BUCKETS)).cast("int"))
+    return F.concat(F.transform(words, lambda word: _bucket(F.xxhash64(word))), _runs(words, 2, _bucket))
 
 
 def bucket_weights(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
     """Log of each bucket's share in the trusted texts over its share in the corpus.
 
-    ``trusted`` names the trusted documents by id.  One is added to every count,
-    so that every ratio is finite.  Without a trusted text all weights are zero.
+    ``trusted`` names the trusted documents by id.  Their counts are drawn towards
+    the corpus's share by ``PRIOR``, so that rare n-grams weigh little and good texts
+    pass that nobody labelled.  Without a trusted text all weights are zero.
     """
     # Both sides grow with the corpus, so they are merged, never broadcast.
     known = trusted.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct().withColumn("known", F.lit(1)).hint("merge")
@@ -57,16 +61,12 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame, id_column: str = "d
         .select("known", F.explode(_ngram_buckets(F.col("words"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("everywhere"), F.count("known").alias("trusted"))
     )
-    found = {row["bucket"]: row for row in counts.collect()}
-    trusted_total = sum(row["trusted"] for row in found.values())
-    if not trusted_total:
-        return [0.0] * BUCKETS
-    total = sum(row["everywhere"] for row in found.values())
-    shift = log((total + BUCKETS) / (trusted_total + BUCKETS))
-    return [
-        log((found[bucket]["trusted"] + 1) / (found[bucket]["everywhere"] + 1)) + shift if bucket in found else shift
-        for bucket in range(BUCKETS)
-    ]
+    found = counts.collect()
+    share = sum(row["trusted"] for row in found) / max(sum(row["everywhere"] for row in found), 1)
+    weights = [0.0] * BUCKETS
+    for row in found if share else ():
+        weights[row["bucket"]] = log((row["trusted"] + PRIOR) / (row["everywhere"] * share + PRIOR))
+    return weights
 
 
 def _repeated_words(documents: DataFrame) -> DataFrame:
@@ -112,12 +112,16 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, id_column: str = "do
         lines.alias("lines"), "n_repeat_words", _ngram_buckets(F.col("words")).alias("buckets"),
     )
     ratio = F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket)) / F.size("buckets")
-    return counted.select(
-        "document", "n_words", "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
+    repeated_lines = (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")
+    judged = counted.select(
+        "document", "n_words", "word_chars", "n_symbols", repeated_lines.alias("n_dup_lines"), "n_repeat_words",
         ((F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))).alias("base_failed"),
         F.when(F.size("buckets") > 0, ratio).alias("ratio"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
+    )
+    kept = (~F.col("base_failed") & F.coalesce(F.col("ratio") >= LEAST_RATIO, F.lit(False))).alias("kept")
+    # As the output of a generator, the verdict is worked out once.  A filter on a plain
+    # column would be pushed down with all its steps written out inside each other.
+    return judged.select(F.inline(F.array(F.struct(*judged.columns, kept))))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _documents():
     return [(key, text, name, 1) for key, (name, text) in enumerate(rows)]
 
 
-@pytest.mark.parametrize("group_rows", [20_000, 50])
+@pytest.mark.parametrize("group_rows", [2_000, 50])
 def test_sources_come_near_their_targets(spark, monkeypatch, group_rows):
     monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
     rows = _documents()
