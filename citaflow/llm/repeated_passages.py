@@ -122,12 +122,14 @@ def _repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of window starts, by document, whose words occur in a document with a smaller id."""
     shards = texts.count() // SHARD_ROWS + 1
     dealt = texts.where("id IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, phrase binary").withColumn(
-        "shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    ).groupBy("phrase", "shard").agg(F.min("id").alias("low"), F.max("id").alias("high")).checkpoint()
-    recurring = chosen.groupBy("phrase").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("phrase")
-    phrases = chosen.select("phrase", "shard").join(recurring, "phrase").select(
-        "shard", "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text")
+    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, phrase binary")
+    # A phrase keeps one number for each shard that chose it, however many documents did.
+    recurring = chosen.groupBy("phrase").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"),
+        F.collect_set(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).alias("shards"),
+    ).where("low < high")
+    phrases = recurring.select(
+        F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text")
     )
     rows = phrases.unionByName(dealt.select("shard", F.lit(None).cast("binary").alias("phrase"), "id", "text"))
     stretches = (
