@@ -106,11 +106,10 @@ def store_profit_forecast(inp: Inputs) -> DataFrame:
     return cat.read("profit_forecast", DEFAULT)
 
 
-def _stored_profit_and_cost(spark: SparkSession, data_dir: str):
+def _profit_and_cost(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Annual profit and cost scenario, computed without storing them."""
     inp = lazy_inputs(spark, data_dir)
-    store_annual_profit(inp)
-    store_cost_scenario(inp)
-    return inp, inp.cat.read("annual_profit", DEFAULT), inp.cat.read("cost_scenario", DEFAULT)
+    return an.annual_profit(inp.dimension, inp.fact), an.cost_scenario(inp.dimension, inp.packages)
 
 
 # --------------------------------------------------------------------------
@@ -136,7 +135,9 @@ def completion_by_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression over the stored profit and cost results; replaces default.profit_forecast."""
-    inp, _, _ = _stored_profit_and_cost(spark, data_dir)
+    inp = lazy_inputs(spark, data_dir)
+    store_annual_profit(inp)
+    store_cost_scenario(inp)
     return store_profit_forecast(inp)
 
 
@@ -181,47 +182,45 @@ def cost_scenario_by_package_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def annual_profit_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit totals per year and overall, from the stored annual profit."""
+    """Profit totals per year and overall."""
     inp = lazy_inputs(spark, data_dir)
-    store_annual_profit(inp)
-    return an.annual_profit_rollup(inp.cat.read("annual_profit", DEFAULT))
+    return an.annual_profit_rollup(an.annual_profit(inp.dimension, inp.fact))
 
 
 def profit_forecast_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit predicted from operating cost of the same service and year, keyed hold-out."""
-    _, profit, scenario = _stored_profit_and_cost(spark, data_dir)
+    profit, scenario = _profit_and_cost(spark, data_dir)
     return an.profit_forecast_by_year(profit, scenario)
 
 
 def forecast_train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's joined rows with a reproducible train/test label."""
-    _, profit, scenario = _stored_profit_and_cost(spark, data_dir)
+    profit, scenario = _profit_and_cost(spark, data_dir)
     return an.forecast_train_test_split(profit, scenario)
 
 
 def profit_regression_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of profit on operating cost: rows, intercept, slope, r2."""
-    _, profit, scenario = _stored_profit_and_cost(spark, data_dir)
+    profit, scenario = _profit_and_cost(spark, data_dir)
     return an.profit_regression_fit(profit, scenario)
 
 
 def profit_regression_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profit row scored by the fitted cost-to-profit line, with residuals."""
-    _, profit, scenario = _stored_profit_and_cost(spark, data_dir)
+    profit, scenario = _profit_and_cost(spark, data_dir)
     return an.profit_regression_score(profit, scenario)
 
 
 def forecast_feature_arrays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's feature vectors as arrays of doubles."""
-    _, profit, scenario = _stored_profit_and_cost(spark, data_dir)
+    profit, scenario = _profit_and_cost(spark, data_dir)
     return an.forecast_feature_arrays(profit, scenario)
 
 
 def profit_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's profit per service from a straight-line trend."""
     inp = lazy_inputs(spark, data_dir)
-    store_annual_profit(inp)
-    return an.profit_trend_forecast(inp.cat.read("annual_profit", DEFAULT))
+    return an.profit_trend_forecast(an.annual_profit(inp.dimension, inp.fact))
 
 
 def completed_requests_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ Object map (layer, name, kind):
     default  appointment_fact     view   request rows costed by service
 
 Views are stored as SQL over the catalog, so they always read their inputs'
-current rows; tables are rewritten in full.  Raw inputs are registered as
-``landing.<table>`` over their Parquet files.
+current rows; tables are rewritten in full.  Raw inputs are read from their
+Parquet files by path.
 
 Each ``*_job(spark, data_dir)`` builds what its object needs and returns the
 object's rows read back from the catalog.  The ``*_CHECK_SQL`` constants state
@@ -47,17 +47,16 @@ WAREHOUSE_OBJECTS = (
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """A catalog with the raw tables under ``data_dir`` registered.
+    """A catalog that reads its raw tables from the files under ``data_dir``.
 
     With the session setting ``citaflow.landing.buckets`` set to N > 0, the
     account and identity tables are also copied once into tables bucketed by
     ``id`` (N buckets), and the jobs join those without shuffling either side.
     """
-    cat = Catalog(spark)
-    cat.register_raw_tables(data_dir)
+    cat = Catalog(spark, data_dir)
     buckets = int(spark.conf.get(BUCKETS_SETTING, "0") or 0)
     if buckets > 0:
-        cat.import_bucketed(data_dir, buckets)
+        cat.import_bucketed(buckets)
     return cat
 
 
@@ -74,8 +73,8 @@ def build_staging(cat: Catalog, link_ids=wh.DEFAULT_LINK_IDS) -> None:
                    "stage_links", RAW)
 
 
-def build_allocation(cat: Catalog) -> None:
-    build_staging(cat)
+def build_allocation(cat: Catalog, link_ids=wh.DEFAULT_LINK_IDS) -> None:
+    build_staging(cat, link_ids)
     sql = wh.model_sql(
         wh.BUDGET_ALLOCATION,
         {"services": _q(cat, RAW, "stage_services"), "budget": _q(cat, RAW, "stage_budget")},
@@ -89,7 +88,7 @@ def build_dimension(
     member_id: int = wh.DEFAULT_MEMBER_ID,
     default_id: int = wh.DEFAULT_DEFAULT_ID,
 ) -> None:
-    build_allocation(cat)
+    build_allocation(cat, (default_id, member_id))
     sql = wh.model_sql(
         wh.SERVICE_DIMENSION,
         {"allocation": _q(cat, RAW, "budget_allocation"), "links": _q(cat, RAW, "stage_links")},

@@ -138,10 +138,12 @@ def cost_scenario(
     ``'long'`` widens it).  Rows equal in (service, year, annual_cost,
     new_cost) collapse with ``count``; sorted by year.
     """
-    fee = package_price(packages, package, collation) * F.lit(periods) * F.lit(rate)
+    price = package_price(packages, package, collation)
+    fee = price * F.lit(periods) * F.lit(rate)
     new_cost = truncate_to_int(F.col("annual_cost") / F.lit(divisor) + fee, result_type)
     return (
-        dimension.select(
+        # The price is asked for in every row, so a missing package fails without any cost too.
+        dimension.where(price.isNotNull()).select(
             "service", F.col("year").cast("int").alias("year"), "annual_cost",
             F.when(F.col("annual_cost").isNotNull(), new_cost).alias("new_cost"),
         )

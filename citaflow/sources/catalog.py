@@ -4,24 +4,27 @@ The warehouse keeps its objects in layers (``raw``, ``clean``, ``fleets``,
 ``default`` ...), each a catalog database.  A *view* is a stored SQL
 definition evaluated on every read; a *table* is data written in full.
 
-Tables are written as Parquet into the layer's folder and then registered
-with that location.  Writing first and registering second makes every store
-an idempotent full overwrite: a rerun, also after a stop midway and also in a
-new session whose catalog has forgotten the table, replaces the data and
-never appends to it.
+Every store of a table writes a folder of its own and then points the catalog
+entry at it.  The files behind an earlier version stay, so a result that was
+opened before keeps reading the rows it was opened on, and several jobs may
+store or read the same table at once.  :meth:`Catalog.remove_replaced` deletes
+replaced versions when nobody reads them any more.
+
+Raw inputs are read from their files by path.  Nothing about them is kept in
+the catalog, so a file that arrives between two jobs is read by the second.
 """
 
 from __future__ import annotations
 
 import re
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citaflow.sources.tables import RAW_TABLES, table_path
+from citaflow.sources.tables import files_state, table_path
 
 DEFAULT_LAYER = "default"
-# Layer holding the raw inputs, registered over their Parquet files.
-LANDING_LAYER = "landing"
 # Layer holding bucketed copies of the raw tables that are joined on a key.
 BUCKETED_LAYER = "landing_bucketed"
 # Raw tables joined with each other on a key, and that key.
@@ -31,12 +34,14 @@ BUCKETS_SETTING = "citaflow.landing.buckets"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-# Raw-table registrations made by this process: (application id, name) -> location.
-_REGISTERED: dict[tuple[str, str], str] = {}
+# Catalog entries are looked up and changed in one step, whichever thread does it.
+_CHANGES = threading.RLock()
+# Table versions stored by this process: (application id, layer, name) -> folders, oldest first.
+_VERSIONS: dict[tuple[str, str, str], list[str]] = {}
 # View definitions stored by this process: (application id, layer, name) -> SQL.
 _VIEWS: dict[tuple[str, str, str], str] = {}
-# Bucketed copies made by this process: (application id, name) -> (source, buckets).
-_BUCKETED: dict[tuple[str, str], tuple[str, int]] = {}
+# Bucketed copies made by this process: (application id, name) -> (source, its files' state, buckets).
+_BUCKETED: dict[tuple[str, str], tuple[str, int, int]] = {}
 # Layers known to exist: (application id, layer) -> location.
 _LAYERS: dict[tuple[str, str], str] = {}
 
@@ -64,18 +69,20 @@ def _object_name(name: str) -> str:
 class Catalog:
     """Stores and reads warehouse objects in layers of the session catalog."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None):
         self.spark = spark
+        self.data_dir = data_dir
+        self._bucketed: set[str] = set()
 
     # layers ---------------------------------------------------------------
     def ensure_layer(self, layer: str | None) -> str:
         """Create the layer when missing and return its normalised name."""
         name = layer_name(layer)
         key = (self.spark.sparkContext.applicationId, name)
-        if key in _LAYERS and self.spark.catalog.databaseExists(name):
-            return name
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
-        _LAYERS[key] = self.spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        with _CHANGES:
+            if key not in _LAYERS or not self.spark.catalog.databaseExists(name):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+                _LAYERS[key] = self.spark.catalog.getDatabase(name).locationUri.rstrip("/")
         return name
 
     def layer_location(self, layer: str | None) -> str:
@@ -108,36 +115,64 @@ class Catalog:
         layer: str | None = None,
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Replace table ``layer.name`` with the rows of ``df``; return a read of it."""
+        """Replace table ``layer.name`` with the rows of ``df``; return a read of them."""
         layer = self.ensure_layer(layer)
-        path = f"{self.layer_location(layer)}/{_object_name(name)}"
-        writer = df.write.mode("overwrite").format("parquet")
+        path = f"{self.layer_location(layer)}/{_object_name(name)}-{uuid.uuid4().hex}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._drop(name, layer)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name, layer)} USING parquet LOCATION '{path}'"
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        with _CHANGES:
+            self._point_at(name, layer, path, stored, bool(partition_by))
+            key = (self.spark.sparkContext.applicationId, layer, name)
+            _VERSIONS.setdefault(key, []).append(path)
+        return stored
+
+    def _point_at(self, name: str, layer: str, path: str, stored: DataFrame, partitioned: bool) -> None:
+        """Let the entry ``layer.name`` stand for the files in ``path``."""
+        target = self.qualified(name, layer)
+        same = (
+            self._kind(name, layer) == "table" and not partitioned
+            and self.read(name, layer).dtypes == stored.dtypes
         )
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name, layer)}")
-        return self.read(name, layer)
+        if same:
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+            return
+        self._drop(name, layer)
+        self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+        if partitioned:
+            self.spark.sql(f"MSCK REPAIR TABLE {target}")
+
+    def remove_replaced(self, name: str, layer: str | None = None) -> int:
+        """Delete the versions of a table that this process stored and has since replaced.
+
+        Call it when no open result reads them.  Returns how many were deleted.
+        """
+        key = (self.spark.sparkContext.applicationId, layer_name(layer), name)
+        with _CHANGES:
+            replaced, _VERSIONS[key] = _VERSIONS.get(key, [])[:-1], _VERSIONS.get(key, [])[-1:]
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in replaced:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        return len(replaced)
 
     # views ----------------------------------------------------------------
     def store_view(self, sql: str, name: str, layer: str | None = None) -> DataFrame:
         """Create or replace view ``layer.name`` defined by ``sql`` over catalog names."""
         layer = self.ensure_layer(layer)
         key = (self.spark.sparkContext.applicationId, layer, name)
-        kind = self._kind(name, layer)
-        # Views resolve their inputs by name when read, so an identical
-        # definition stored earlier in this session is already current.
-        if kind == "view" and _VIEWS.get(key) == sql:
+        with _CHANGES:
+            kind = self._kind(name, layer)
+            # Views resolve their inputs by name when read, so an identical
+            # definition stored earlier in this session is already current.
+            if kind != "view" or _VIEWS.get(key) != sql:
+                if kind == "table":
+                    self._drop(name, layer)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {sql}")
+                _VIEWS[key] = sql
             return self.read(name, layer)
-        if kind == "table":
-            self._drop(name, layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {sql}")
-        _VIEWS[key] = sql
-        return self.read(name, layer)
 
     # reads ----------------------------------------------------------------
     def read(self, name: str, layer: str | None = None) -> DataFrame:
@@ -148,74 +183,35 @@ class Catalog:
         return self._kind(name, layer_name(layer))
 
     # raw inputs -----------------------------------------------------------
-    def register_raw_tables(self, data_dir: str, names=RAW_TABLES) -> None:
-        """Register the raw Parquet tables as ``landing.<name>``.
-
-        The entries point at the files in place; nothing is copied.  A later
-        call with another folder re-points them.  Tables absent from the
-        folder are left unregistered, so a job that does not read them still
-        runs.
-        """
-        app = self.spark.sparkContext.applicationId
-        pending = [
-            name for name in names
-            if _REGISTERED.get((app, name)) != table_path(data_dir, name)
-            or not self.spark.catalog.tableExists(f"{LANDING_LAYER}.{name}")
-        ]
-        if not pending:
-            return
-        layer = self.ensure_layer(LANDING_LAYER)
-        for name in pending:
-            self._drop(name, layer)
-            path = table_path(data_dir, name)
-            if not self._exists(path):
-                _REGISTERED.pop((app, name), None)
-                continue
-            self.spark.sql(
-                f"CREATE TABLE {self.qualified(name, layer)} USING parquet LOCATION '{path}'"
-            )
-            _REGISTERED[(app, name)] = path
-
-    def import_bucketed(self, data_dir: str, buckets: int) -> None:
+    def import_bucketed(self, buckets: int) -> None:
         """Copy the key-joined raw tables into tables bucketed and sorted by their key.
 
         Jobs that join accounts with identity documents then read two tables
-        with the same bucketing, and the sort-merge join needs no shuffle:
-        one write per session and folder replaces a shuffle of both tables in
-        every job.
+        with the same bucketing, and the sort-merge join needs no shuffle.  A
+        copy is made anew when the files behind it have changed.
         """
         app = self.spark.sparkContext.applicationId
         layer = self.ensure_layer(BUCKETED_LAYER)
         for name, key in BUCKETED_TABLES.items():
-            source = table_path(data_dir, name)
-            if _REGISTERED.get((app, name)) != source:
-                continue
-            if _BUCKETED.get((app, name)) == (source, buckets) and self.spark.catalog.tableExists(
-                f"{layer}.{name}"
-            ):
-                continue
-            self._drop(name, layer)
-            (
-                self.spark.table(f"{LANDING_LAYER}.{name}").write.mode("overwrite")
-                .format("parquet").bucketBy(buckets, key).sortBy(key)
-                .option("path", f"{self.layer_location(layer)}/{name}")
-                .saveAsTable(f"{layer}.{name}")
-            )
-            _BUCKETED[(app, name)] = (source, buckets)
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf).exists(hpath)
+            source = table_path(self.data_dir, name)
+            state = (source, files_state(self.spark, source), buckets)
+            with _CHANGES:
+                if _BUCKETED.get((app, name)) != state or self._kind(name, layer) is None:
+                    self._drop(name, layer)
+                    (
+                        self.spark.read.parquet(source).write.format("parquet")
+                        .bucketBy(buckets, key).sortBy(key)
+                        .option("path", f"{self.layer_location(layer)}/{name}-{uuid.uuid4().hex}")
+                        .saveAsTable(f"{layer}.{name}")
+                    )
+                    _BUCKETED[(app, name)] = state
+            self._bucketed.add(name)
 
     def raw(self, name: str) -> str:
-        """Qualified name of a raw table for SQL models (its bucketed copy when made)."""
-        app = self.spark.sparkContext.applicationId
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0") or 0)
-        if buckets > 0 and _BUCKETED.get((app, name)) == (_REGISTERED.get((app, name)), buckets):
+        """Name of a raw table for SQL models: its files, or its bucketed copy when made."""
+        if name in self._bucketed:
             return f"{BUCKETED_LAYER}.{_object_name(name)}"
-        return f"{LANDING_LAYER}.{_object_name(name)}"
+        return f"parquet.`{table_path(self.data_dir, name)}`"
 
 
 def publish_to_layer(
@@ -227,23 +223,3 @@ def publish_to_layer(
     missing layer means the default one.
     """
     return Catalog(spark).store_table(df, name, layer)
-
-
-def materialize_table(
-    spark: SparkSession, df: DataFrame, name: str, layer: str | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Rebuild a stored table in full from ``df``."""
-    return Catalog(spark).store_table(df, name, layer, partition_by)
-
-
-def materialize_view(
-    spark: SparkSession, sql: str, name: str, layer: str | None = None
-) -> DataFrame:
-    """Name a query that is evaluated on each read."""
-    return Catalog(spark).store_view(sql, name, layer)
-
-
-def catalog_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
-    """Read a stored object by its ``layer.name``."""
-    return spark.table(qualified_name)

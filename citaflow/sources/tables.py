@@ -8,6 +8,7 @@ filters into the Parquet scan for whatever plan is built on top.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw tables of the appointment warehouse and the fleet register.
 RAW_TABLES = (
@@ -32,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def files_state(spark: SparkSession, path: str) -> int:
+    """A number that changes when files under ``path`` are added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    code = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return int(files.agg(F.sum(code)).first()[0] or 0)
+
+
 class RawTables:
     """Lazy accessors for the raw tables under one folder."""
 

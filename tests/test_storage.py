@@ -242,3 +242,65 @@ def test_extract_keeps_long_and_empty_text(spark):
     requests = spark.createDataFrame(rows, schema)
     back = sorted(extract_requests(spark, requests, num_partitions=2).collect())
     assert back == sorted(requests.collect())
+
+
+def test_open_result_survives_its_tables_replacement(spark):
+    cat = Catalog(spark)
+    opened = cat.store_table(spark.range(5), "held", "scratch")
+    by_name = cat.read("held", "scratch")
+    cat.store_table(spark.range(7), "held", "scratch")
+    assert (opened.count(), by_name.count(), cat.read("held", "scratch").count()) == (5, 5, 7)
+    assert cat.remove_replaced("held", "scratch") == 1
+    assert cat.read("held", "scratch").count() == 7
+
+
+def test_jobs_at_once_and_files_that_arrive_between_them(spark, tmp_path):
+    import shutil
+    from concurrent.futures import ThreadPoolExecutor
+
+    from citaflow.jobs import accounts, analyses, warehouse
+    from tests.helpers import scale_dir
+
+    folder = tmp_path / "raw"
+    shutil.copytree(scale_dir(), folder)
+    jobs = [warehouse.appointment_fact_job, analyses.profit_forecast_job, analyses.profit_regression_fit_job, analyses.annual_profit_job] * 2
+    with ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda job: job(spark, str(folder)).count(), jobs))
+
+    table = folder / "portal_users.parquet"
+    table.rename(folder / "first")
+    table.mkdir()
+    shutil.copy(folder / "first", table / "a.parquet")
+    before = accounts.requests_by_year_status_job(spark, str(folder)).agg({"requests": "sum"}).first()[0]
+    shutil.copy(folder / "first", table / "b.parquet")
+    assert accounts.requests_by_year_status_job(spark, str(folder)).agg({"requests": "sum"}).first()[0] == 2 * before
+
+
+def test_other_page_ids_an_empty_catalogue_and_a_missing_package(spark, tmp_path):
+    import pytest
+
+    from citaflow.jobs.warehouse import CLEAN, build_dimension, open_catalog
+    from citaflow.plans import analyses as an
+    from citaflow.plans import warehouse as wh
+    from tests.helpers import scale_dir
+
+    cat = open_catalog(spark, scale_dir())
+    ids = [row.id for row in spark.table(cat.raw("web_links")).where("id NOT IN (251, 12493)").orderBy("id").limit(2).collect()]
+    build_dimension(cat, member_id=ids[0], default_id=ids[1])
+    assert cat.read("service_dimension", CLEAN).count() > 0
+    build_dimension(cat)
+
+    users, identities, services = (spark.table(cat.raw(name)) for name in ("portal_users", "identity_docs", "service_catalog"))
+    assert wh.user_requests(users, identities, services.limit(0)).count() == 0
+    unpriced = spark.createDataFrame([("a", 2020, None)], "service string, year int, annual_cost long")
+    with pytest.raises(Exception, match="no package named"):
+        an.cost_scenario(unpriced, spark.table(cat.raw("service_packages")), package="absent").collect()
+
+
+def test_line_ends_inside_quotes_stay(spark, tmp_path):
+    from citaflow.sources.csv_files import SERVICE_COLUMNS, load_services
+
+    values = {"service": '"one\r\ntwo\nthree"'}
+    lines = [",".join(name for name, *_ in SERVICE_COLUMNS), ",".join(values.get(name, "1") for _, name, _ in SERVICE_COLUMNS)]
+    (tmp_path / "services.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    assert [row.service for row in load_services(spark, str(tmp_path / "services.csv")).collect()] == ["one\r\ntwo\nthree"]
