@@ -1,10 +1,13 @@
-"""Session helpers: a tuned local session and the checkpoint folder."""
+"""Session helpers: a tuned local session and checkpoints in shared storage."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Whether the shuffle files of a query are deleted as soon as it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -66,3 +69,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="citaflow-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the checkpoint folder and go on from there.
+
+    The shuffle files behind it are deleted at once: whatever is lost later is
+    read from the stored rows, so a job of many steps needs the disk of one.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        # The setting holds for frames that are made under it.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
