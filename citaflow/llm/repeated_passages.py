@@ -2,11 +2,12 @@
 
 1. Every window of 50 words is represented by its six-word phrase of smallest
    hash, so equal windows choose equal phrases.  Phrases chosen in more than one
-   document may stand for a recurring passage.
-2. Documents are dealt into shards.  Each shard gets an Aho-Corasick automaton of
-   the recurring phrases that its own documents chose, and its documents stream
-   through it to find every occurrence.  So automata stay small, and every
-   document is read by one of them, however large the corpus is.
+   document may stand for a recurring passage.  Only their hashes are counted.
+2. Documents are dealt into shards, and each shard is told which of its phrases
+   recur.  It compiles them into Aho-Corasick automata, one for every few
+   megabytes of its texts, and streams these texts through to find every
+   occurrence.  So automata stay small, and every document is read by one of
+   them, however large the corpus is.
 3. The windows behind the occurrences are compared exactly.  Neighbouring windows
    with the same phrase form a stretch; stretches that recur as a whole settle
    all their windows at once, and only distinct stretches are taken apart.
@@ -14,8 +15,9 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.word_hashes import find_words, mix, text_slices, windows
-from citaflow.session import ensure_checkpoint_dir
+from citaflow.session import checkpoint
 from citaflow.sources.tables import read_table
 
 WIDTH = 50
@@ -33,38 +35,64 @@ PHRASE = 6
 SHARD_ROWS = 4000
 
 
-def _chosen(hashes: np.ndarray) -> np.ndarray:
-    """Place of the phrase that stands for each window of one text."""
-    phrases = windows(hashes, np.array([len(hashes)]), PHRASE)[0]
-    spans = np.lib.stride_tricks.sliding_window_view(phrases, WIDTH - PHRASE + 1)
-    return spans.argmin(axis=1) + np.arange(len(spans))
+class Text(NamedTuple):
+    """A text with at least one window: its row, bytes, word bounds and word hashes."""
 
+    row: int
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
 
-def _long_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, bytes, word bounds and word hashes of each text with at least one window."""
+
+def _long_texts(column: pa.Array) -> Iterator[list[Text]]:
+    """The texts with at least one window, a few megabytes at a time."""
     for first, data, bounds in text_slices(column):
         words = find_words(data, bounds)
         ends = np.cumsum(words.counts)
-        for row in np.flatnonzero(words.counts >= WIDTH):
-            part = slice(ends[row] - words.counts[row], ends[row])
-            yield first + int(row), data, words.starts[part], words.ends[part], words.hashes[part]
+        parts = [(row, slice(ends[row] - words.counts[row], ends[row])) for row in np.flatnonzero(words.counts >= WIDTH)]
+        yield [Text(first + int(row), data, words.starts[part], words.ends[part], words.hashes[part]) for row, part in parts]
 
 
-def _phrase_batches(batches):
-    for batch in batches:
-        rows, phrases = [], []
-        for row, data, starts, ends, hashes in _long_texts(batch.column(1)):
-            places = np.unique(_chosen(hashes))
-            found = {b" ".join(data[begin:end].tobytes().split()) for begin, end in zip(starts[places], ends[places + PHRASE - 1], strict=True)}
-            rows += [row] * len(found)
-            phrases += found
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(phrases, pa.binary())], names=["id", "phrase"])
+def _chosen(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's phrases, and the place of the one that stands for each window."""
+    phrases = windows(hashes, np.array([len(hashes)]), PHRASE)[0]
+    spans = np.lib.stride_tricks.sliding_window_view(phrases, WIDTH - PHRASE + 1)
+    return phrases.view(np.int64), spans.argmin(axis=1) + np.arange(len(spans))
 
 
-def _automaton(phrases: list[bytes]) -> ahocorasick.Automaton | None:
+def _phrase_batches(batches):
+    for batch in batches:
+        for texts in _long_texts(batch.column(1)):
+            found = []
+            for text in texts:
+                phrases, chosen = _chosen(text.hashes)
+                found.append(np.unique(phrases[chosen]))
+            rows = np.repeat([text.row for text in texts], [len(own) for own in found]).astype(np.int64)
+            phrases = np.concatenate([np.zeros(0, np.int64), *found])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(phrases)], names=["id", "phrase"])
+
+
+def _recurring_phrases(texts: list[Text], recurring: np.ndarray) -> set[bytes]:
+    """Phrases that stand for a window of these texts and whose hashes recur."""
+    found = set()
+    for text in texts:
+        phrases, chosen = _chosen(text.hashes)
+        places = np.unique(chosen)
+        places = places[_among(phrases[places], recurring)]
+        bounds = zip(text.starts[places], text.ends[places + PHRASE - 1], strict=True)
+        found.update(b" ".join(text.data[begin:end].tobytes().split()) for begin, end in bounds)
+    return found
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    places = np.searchsorted(ordered, values)
+    return np.append(ordered, 0)[places] == values if len(ordered) else np.zeros(len(values), bool)
+
+
+def _automaton(phrases: set[bytes]) -> ahocorasick.Automaton:
     """Automaton of whole-word phrases; bytes are read as one character each."""
-    if not phrases:
-        return None
     automaton = ahocorasick.Automaton()
     for phrase in phrases:
         automaton.add_word(f" {phrase.decode('latin-1')} ", len(phrase))
@@ -80,49 +108,52 @@ def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes]) -> np.nda
     return np.unique(np.searchsorted(starts, found))
 
 
+def _stretches(text: Text, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Code, first window and window codes of each stretch that a recurring phrase stands for."""
+    places = _occurrences(automaton, text.data[text.starts[0] : text.ends[-1]].tobytes().split())
+    chosen = _chosen(text.hashes)[1]
+    hits = np.flatnonzero(_among(chosen, places))
+    if not len(hits):
+        return
+    codes = windows(text.hashes, np.array([len(text.hashes)]), WIDTH)[0]
+    cuts = np.flatnonzero((np.diff(hits) > 1) | (np.diff(chosen[hits]) != 0)) + 1
+    for part in np.split(hits, cuts):
+        # The first and the last window together hold all words of a stretch.
+        both = codes[part[[0, -1]]] * np.array([3, 5], np.uint64)
+        stretch = mix(both.sum(keepdims=True) + np.uint64(len(part)))[0].astype(np.int64)
+        yield int(stretch), int(part[0]), codes[part].view(np.int64)
+
+
 def _stretch_batches(batches):
-    """Locate phrases in each shard's documents; phrases come before the documents."""
-    shard, phrases, automaton = None, [], None
+    """Locate phrases in each shard's documents; recurring hashes come before the documents."""
+    shard, recurring = None, np.zeros(0, np.int64)
     for batch in batches:
-        ids, stretches, starts, members = [], [], [], []
-        shards, known = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        texts = {row: rest for row, *rest in _long_texts(batch.column(3))}
-        for row, (own, phrase) in enumerate(zip(shards, known, strict=True)):
-            if own != shard:
-                shard, phrases, automaton = own, [], None
-            if phrase is not None:
-                phrases.append(phrase)
-                continue
-            if phrases:
-                automaton, phrases = _automaton(phrases), []
-            if automaton is None or row not in texts:
-                continue
-            data, begins, ends, hashes = texts[row]
-            places = _occurrences(automaton, data[begins[0] : ends[-1]].tobytes().split())
-            chosen = _chosen(hashes)
-            hits = np.flatnonzero(np.isin(chosen, places))
-            if not len(hits):
-                continue
-            codes = windows(hashes, np.array([len(hashes)]), WIDTH)[0]
-            cuts = np.flatnonzero((np.diff(hits) > 1) | (np.diff(chosen[hits]) != 0)) + 1
-            for part in np.split(hits, cuts):
-                # The first and the last window together hold all words of a stretch.
-                both = codes[part[[0, -1]]] * np.array([3, 5], np.uint64)
-                stretches.append(int(mix(both.sum(keepdims=True) + np.uint64(len(part)))[0].astype(np.int64)))
-                ids.append(row)
-                starts.append(int(part[0]))
-                members.append(codes[part].astype(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(2).take(pa.array(ids, pa.int64())), pa.array(stretches, pa.int64()), pa.array(starts, pa.int32()),
-             pa.array(members, pa.list_(pa.int64()))], names=["id", "stretch", "start", "members"],
-        )
+        shards = batch.column(0).to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+        for begin, end in pairwise(bounds if len(shards) else []):
+            part = batch.slice(begin, end - begin)
+            if shards[begin] != shard:
+                shard, recurring = shards[begin], np.zeros(0, np.int64)
+            if len(more := part.column(1).drop_null()):
+                recurring = np.union1d(recurring, more.to_numpy())
+            for texts in _long_texts(part.column(3)):
+                phrases = _recurring_phrases(texts, recurring)
+                if not phrases:
+                    continue
+                automaton = _automaton(phrases)
+                found = [(text.row, *stretch) for text in texts for stretch in _stretches(text, automaton)]
+                rows, stretches, starts, members = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(2).take(pa.array(rows, pa.int64())), pa.array(stretches, pa.int64()), pa.array(starts, pa.int32()),
+                     pa.array(members, pa.list_(pa.int64()))], names=["id", "stretch", "start", "members"],
+                )
 
 
 def _repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of window starts, by document, whose words occur in a document with a smaller id."""
     shards = texts.count() // SHARD_ROWS + 1
     dealt = texts.where("id IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, phrase binary")
+    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, phrase long")
     # A phrase keeps one number for each shard that chose it, however many documents did.
     recurring = chosen.groupBy("phrase").agg(
         F.min("id").alias("low"), F.max("id").alias("high"),
@@ -131,10 +162,10 @@ def _repeated_windows(texts: DataFrame) -> DataFrame:
     phrases = recurring.select(
         F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text")
     )
-    rows = phrases.unionByName(dealt.select("shard", F.lit(None).cast("binary").alias("phrase"), "id", "text"))
-    stretches = (
+    rows = phrases.unionByName(dealt.select("shard", F.lit(None).cast("long").alias("phrase"), "id", "text"))
+    stretches = checkpoint(
         rows.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
-        .mapInArrow(_stretch_batches, "id long, stretch long, start int, members array<long>").checkpoint()
+        .mapInArrow(_stretch_batches, "id long, stretch long, start int, members array<long>")
     )
     firsts = stretches.groupBy("stretch").agg(F.min("id").alias("first"))
     owned = stretches.join(firsts, "stretch")
@@ -174,9 +205,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     one space).  NULL texts have no words.  Rows without an id lose nothing, and
     rows that share an id lose what any of them repeats at the same place.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    runs = _repeated_windows(texts).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    runs = checkpoint(_repeated_windows(texts).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
     return texts.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(
         _removal_batches, "id long, n_words long, n_removed long, kept_text string"
     ).withColumnRenamed("id", id_column)
