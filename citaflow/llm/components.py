@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citaflow.session import ensure_checkpoint_dir
+from citaflow.session import checkpoint
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
@@ -45,15 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     nothing.  The number of steps grows with the logarithm of the component
     size, and a node with very many links is only ever pre-aggregated.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     one, other = links.columns[:2]
-    edges = (
+    edges = checkpoint(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .distinct().checkpoint()
+        .distinct()
     )
     before, after = None, _fingerprint(edges)
     while before != after:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = checkpoint(_small_star(_large_star(edges)))
         before, after = after, _fingerprint(edges)
     return edges

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from citaflow.llm.components import connected_components
 from citaflow.llm.sketches import sketch_sets
 from citaflow.llm.word_hashes import find_words, text_slices, windows
-from citaflow.session import ensure_checkpoint_dir
+from citaflow.session import checkpoint
 from citaflow.sources.tables import read_table
 
 BANDS = 40
@@ -189,26 +189,25 @@ def near_duplicates(
     empty set and are linked with nothing; a NULL id takes part in no link and
     gets a NULL component.  Repeated rows stay repeated rows of one document.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sketched = texts.mapInArrow(
+    sketched = checkpoint(texts.mapInArrow(
         lambda batches: _sketch_batches(batches, width), "id long, n_shingles long, digest binary, sketch binary"
-    ).checkpoint()
-    variants = (
+    ))
+    variants = checkpoint(
         sketched.where("id IS NOT NULL AND digest IS NOT NULL")
         .groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first"))
-        .select("digest", "first.id", "first.sketch").checkpoint()
+        .select("digest", "first.id", "first.sketch")
     )
     banded = variants.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")).select(
         "id", "band", F.expr(f"xxhash64(band, substring(sketch, band * {BAND_WIDTH} + 1, {BAND_WIDTH}))").alias("bucket")
     )
     shared = banded.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = banded.join(shared.select("bucket", "first"), "bucket").checkpoint()
-    sets = texts.join(members.select("id").distinct(), "id").mapInArrow(
+    members = checkpoint(banded.join(shared.select("bucket", "first"), "bucket"))
+    sets = checkpoint(texts.join(members.select("id").distinct(), "id").mapInArrow(
         lambda batches: _set_batches(batches, width), "id long, members binary"
-    ).checkpoint()
+    ))
     stars = members.where("id <> first").select(F.col("first").alias("one"), F.col("id").alias("other")).distinct()
-    links = _verified(stars, sets, percent).checkpoint()
+    links = checkpoint(_verified(stars, sets, percent))
     roots = connected_components(links)
     more = _verified(_unconnected_pairs(members, variants, roots, percent), sets, percent)
     roots = connected_components(more.unionByName(roots.toDF("one", "other")))
