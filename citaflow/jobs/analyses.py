@@ -37,9 +37,15 @@ ANALYSIS_TABLES = ("annual_profit", "cost_scenario", "completion_by_budget", "pr
 class Inputs:
     """The dimension, fact and raw inputs one analysis reads."""
 
-    def __init__(self, cat: Catalog, fact: DataFrame):
+    def __init__(self, cat: Catalog, fact: DataFrame, completed: DataFrame | None = None):
         self.cat = cat
         self.fact = fact
+        self._completed = completed
+
+    @property
+    def completed(self) -> DataFrame:
+        """Completed requests per year."""
+        return self._completed if self._completed is not None else an.completed_per_year(self.fact)
 
     @property
     def dimension(self) -> DataFrame:
@@ -74,13 +80,14 @@ def lazy_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     build_dimension(cat)
     raw = cat.spark.table
     services = raw(cat.raw("service_catalog"))
-    requests = wh.user_requests(raw(cat.raw("portal_users")), raw(cat.raw("identity_docs")), services)
-    return Inputs(cat, wh.appointment_fact(requests, services))
+    users, identities = raw(cat.raw("portal_users")), raw(cat.raw("identity_docs"))
+    fact = wh.appointment_fact(wh.user_requests(users, identities, services), services)
+    return Inputs(cat, fact, an.completed_per_year_from_accounts(users, identities, services))
 
 
 def store_annual_profit(inp: Inputs) -> DataFrame:
     cat = inp.cat
-    cat.store_table(an.annual_profit(inp.dimension, inp.fact), "annual_profit", DEFAULT)
+    cat.store_table(an.profit_of_completions(inp.dimension, inp.completed), "annual_profit", DEFAULT)
     return cat.read("annual_profit", DEFAULT).orderBy("year")
 
 
@@ -109,7 +116,7 @@ def store_profit_forecast(inp: Inputs) -> DataFrame:
 def _profit_and_cost(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Annual profit and cost scenario, computed without storing them."""
     inp = lazy_inputs(spark, data_dir)
-    return an.annual_profit(inp.dimension, inp.fact), an.cost_scenario(inp.dimension, inp.packages)
+    return an.profit_of_completions(inp.dimension, inp.completed), an.cost_scenario(inp.dimension, inp.packages)
 
 
 # --------------------------------------------------------------------------
@@ -184,7 +191,7 @@ def cost_scenario_by_package_job(spark: SparkSession, data_dir: str) -> DataFram
 def annual_profit_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit totals per year and overall."""
     inp = lazy_inputs(spark, data_dir)
-    return an.annual_profit_rollup(an.annual_profit(inp.dimension, inp.fact))
+    return an.annual_profit_rollup(an.profit_of_completions(inp.dimension, inp.completed))
 
 
 def profit_forecast_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +227,7 @@ def forecast_feature_arrays_job(spark: SparkSession, data_dir: str) -> DataFrame
 def profit_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's profit per service from a straight-line trend."""
     inp = lazy_inputs(spark, data_dir)
-    return an.profit_trend_forecast(an.annual_profit(inp.dimension, inp.fact))
+    return an.profit_trend_forecast(an.profit_of_completions(inp.dimension, inp.completed))
 
 
 def completed_requests_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:

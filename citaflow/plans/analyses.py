@@ -48,14 +48,33 @@ def completed_per_year(fact: DataFrame) -> DataFrame:
     )
 
 
+def completed_per_year_from_accounts(users: DataFrame, identities: DataFrame, services: DataFrame) -> DataFrame:
+    """The same counts from the raw tables.
+
+    Every account-identity pair asks for every service once, so the pairs are
+    counted and multiplied by the number of services instead of being repeated.
+    """
+    pairs = (
+        users.where("created_at IS NOT NULL AND is_active = 1").select("id", "created_at")
+        .join(identities.select("id"), "id")
+        .groupBy(F.year("created_at").alias("year")).agg(F.count(F.lit(1)).alias("pairs"))
+    )
+    offered = services.agg(F.count(F.lit(1))).scalar()
+    return pairs.select("year", (F.col("pairs") * offered).alias("completed")).where("completed > 0")
+
+
 def annual_profit(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """:func:`profit_of_completions` for the completed rows of the fact."""
+    return profit_of_completions(dimension, completed_per_year(fact))
+
+
+def profit_of_completions(dimension: DataFrame, completed: DataFrame) -> DataFrame:
     """Profit per dimension row: budget + price * n - annual cost, n = the year's completions.
 
     Rows equal in (service, year, completed, profit) collapse into one with
     their multiplicity as ``count``; sorted by year.
     """
-    n = completed_per_year(fact)
-    joined = dimension.join(n, "year")
+    joined = dimension.join(completed, "year")
     profit = (F.col("budget") + F.col("price") * F.col("completed") - F.col("annual_cost"))
     return (
         joined.select(
