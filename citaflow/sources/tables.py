@@ -21,6 +21,8 @@ RAW_TABLES = (
     "driving_tests",
     "regional_visits",
     "fleet_assets",
+    "service_requests",
+    "account_changes",
 )
 
 

@@ -1,0 +1,77 @@
+"""A stored table that is merged batch by batch, rewriting only what a batch touches.
+
+Rows are split into buckets by a hash of their key.  A batch rewrites the
+buckets its keys fall into, in a folder of its own, and is then entered in the
+table's log; the newest entry of a bucket names its files.  So untouched buckets
+keep their files, a batch that was stopped midway leaves nothing behind that is
+read, and a restart knows which batches are done.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_BUCKET = "bucket"
+_LOG_SCHEMA = "batch long, bucket int, folder string"
+
+
+class BucketedTable:
+    """The table under ``root``; one bucket should be small enough for one task."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType | str, buckets: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def _folders_in(self, path: str) -> set[str]:
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return {status.getPath().getName() for status in fs.listStatus(hadoop)} if fs.exists(hadoop) else set()
+
+    def _log(self) -> list:
+        if not self._folders_in(f"{self.root}/applied"):
+            return []
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/applied").orderBy("batch").collect()
+
+    def last_applied(self) -> int | None:
+        """Id of the newest batch in the table."""
+        return max((row["batch"] for row in self._log()), default=None)
+
+    def files(self) -> dict[int, str]:
+        """Folder of every bucket that holds rows."""
+        newest = {row["bucket"]: row["folder"] for row in self._log()}
+        return {bucket: folder for bucket, folder in newest.items() if folder}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def rows(self) -> DataFrame:
+        """All current rows."""
+        return self._read(list(self.files().values()))
+
+    def merge(self, batch_id: int, changed: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that hold keys of ``changed``.
+
+        ``merged`` gets the stored rows of those buckets and returns their new rows.
+        """
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = {row[0] for row in changed.select(bucket).distinct().collect()}
+        stored = self._read([folder for place, folder in self.files().items() if place in touched])
+        version = f"{self.root}/v{batch_id}-{uuid.uuid4().hex}"
+        merged(stored).withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(version)
+        filled = self._folders_in(version)
+        entries = [
+            (batch_id, place, f"{version}/{_BUCKET}={place}" if f"{_BUCKET}={place}" in filled else None)
+            for place in sorted(touched)
+        ]
+        log = self.spark.createDataFrame(entries or [(batch_id, None, None)], _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/applied")

@@ -1,73 +1,42 @@
-"""Keep the stored request table current by merging batches of changed accounts.
-
-Each batch holds new versions of some accounts.  Applying it replaces every
-stored request row of those accounts with the rows their new versions yield
-(none when undated or without identity):
-
-    next = stored rows of other accounts  UNION ALL  request rows of the batch
-
-Every applied batch is written as a new version folder of the table,
-``<root>/v<batch id>``, and the catalog entry is then pointed at it.  A
-version folder counts as applied only once its writer has committed (the
-``_SUCCESS`` marker), so the last applied batch is read back from storage:
-a restart resumes after it, and a batch at or below it is skipped.
-Re-applying a batch would also change nothing, since it replaces rows by
-account id.  Each version is computed from the previous version's files,
-which also keeps the lineage one step long.
+"""Keep stored tables current by merging batches of changes.
+
+* The request table: a batch holds new versions of some accounts.  Applying it
+  replaces every stored request row of those accounts with the rows their new
+  versions yield (none when undated or without identity).
+* The account history: a batch holds entries of the change feed, in any order.
+  Each stored change knows the period it began, if any, so late and repeated
+  changes lead to the same history as changes on time.
+
+Both tables are split by account id (:class:`BucketedTable`): a batch rewrites
+only the buckets its accounts fall into, and a restart resumes after the last
+batch that was applied in full.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from citaflow.sources.catalog import Catalog
+from citaflow.streaming.bucketed import BucketedTable
 from citaflow.streaming.requests import request_rows
 
-_VERSION = re.compile(r"^v(\d+)$")
+REQUEST_COLUMNS = (
+    "id long, name string, national_id string, age int, service_ordinal long, requested_at timestamp_ntz, status string"
+)
+CHANGE_COLUMNS = "change_no long, id long, op string, changed_at timestamp_ntz, email string, is_active int"
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def applied_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose versions are fully written under ``root``."""
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def request_table(spark: SparkSession, root: str) -> BucketedTable:
+    """The merged request table under ``root``."""
+    return BucketedTable(spark, root, "id", REQUEST_COLUMNS)
 
 
 def last_applied(spark: SparkSession, root: str) -> int | None:
-    versions = applied_versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def merge_batch(
-    stored: DataFrame | None,
-    batch: DataFrame,
-    identities: DataFrame,
-    services: DataFrame,
-    service_count: int | None = None,
-) -> DataFrame:
-    """Stored rows with the batch's accounts replaced by their new request rows."""
-    fresh = request_rows(batch, identities, services, service_count)
-    if stored is None:
-        return fresh
-    changed = batch.select("id").distinct()
-    kept = stored.join(changed, "id", "left_anti")
-    return kept.unionByName(fresh)
+    """Id of the last batch merged into the request table under ``root``."""
+    return request_table(spark, root).last_applied()
 
 
 def apply_batches(
@@ -79,32 +48,71 @@ def apply_batches(
     table: str = "user_requests_incremental",
     layer: str | None = None,
 ) -> DataFrame:
-    """Apply batches with increasing ids; return the current stored table.
+    """Apply batches with increasing ids; return the current request table.
 
-    ``batches`` yields ``(batch_id, accounts)``; ids must increase.  Batches
-    already applied (id at or below the last committed version) are skipped.
+    ``batches`` yields ``(batch_id, accounts)``.  Batches at or below the last
+    applied one are skipped.  The rows are also readable as view ``table``.
     """
-    cat = Catalog(spark)
-    done = last_applied(spark, root)
+    requests = request_table(spark, root)
+    done = requests.last_applied()
     service_count = None
     for batch_id, accounts in batches:
         if done is not None and batch_id <= done:
             continue
         if service_count is None:
             service_count = services.count()
-        stored = spark.read.parquet(f"{root}/v{done}") if done is not None else None
-        merged = merge_batch(stored, accounts, identities, services, service_count)
-        merged.write.mode("overwrite").parquet(f"{root}/v{batch_id}")
+        fresh = request_rows(accounts, identities, services, service_count)
+        changed = accounts.select("id").distinct()
+        requests.merge(batch_id, changed, lambda stored: stored.join(changed, "id", "left_anti").unionByName(fresh))
         done = batch_id
     if done is None:
         raise ValueError("no batch has been applied")
-    current = f"{root}/v{done}"
-    layer = cat.ensure_layer(layer)
-    if cat.kind(table, layer) is not None:
-        spark.sql(f"DROP {'VIEW' if cat.kind(table, layer) == 'view' else 'TABLE'} "
-                  f"{cat.qualified(table, layer)}")
-    spark.sql(f"CREATE TABLE {cat.qualified(table, layer)} USING parquet LOCATION '{current}'")
-    return cat.read(table, layer).select(
-        "id", "name", "national_id", "age", "service_ordinal", "requested_at", "status"
+    folders = sorted(requests.files().values())
+    if folders:
+        parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+        Catalog(spark).store_view(parts, table, layer)
+    return requests.rows()
+
+
+def _with_periods(changes: DataFrame) -> DataFrame:
+    """Number the periods that changes begin, and say when each ended.
+
+    Of several changes of an account at one time only the last counts.
+    """
+    order = ["changed_at", "change_no"]
+    account = Window.partitionBy("id").orderBy(*order)
+    counting = Window.partitionBy("id", "counts").orderBy(*order)
+    turning = Window.partitionBy("id", "turns").orderBy(*order)
+    exists = F.col("op") != "D"
+    return (
+        changes.withColumn("counts", ~F.lead("changed_at").over(account).eqNullSafe(F.col("changed_at")))
+        .withColumn("before", F.lag(F.struct(exists.alias("exists"), "email", "is_active")).over(counting))
+        .withColumn("existed", F.coalesce(F.col("before.exists"), F.lit(False)))
+        .withColumn("same", F.col("before.email").eqNullSafe(F.col("email")) & F.col("before.is_active").eqNullSafe(F.col("is_active")))
+        .withColumn("turns", F.col("counts") & F.when(exists, ~F.col("existed") | ~F.col("same")).otherwise(F.col("existed")))
+        .withColumn("valid_to", F.lead("changed_at").over(turning))
+        .withColumn("version", F.when(F.col("turns") & exists, F.count_if(exists).over(turning)))
+        .select(*changes.columns, "version", "valid_to")
     )
 
+
+def merge_account_changes(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], root: str) -> DataFrame:
+    """Merge batches of account changes into the history under ``root`` and return it.
+
+    One row per period in which an account kept its address and status: ``id``,
+    ``version`` (1, 2, ... by time), ``valid_from``, ``valid_to`` (NULL while it
+    lasts), ``email`` and ``is_active``.  Changes are known by ``change_no``: one
+    that comes again alters nothing.
+    """
+    history = BucketedTable(spark, root, "id", f"{CHANGE_COLUMNS}, version long, valid_to timestamp_ntz")
+    done = history.last_applied()
+    for batch_id, changes in batches:
+        if done is not None and batch_id <= done:
+            continue
+        new = changes.select("change_no", "id", "op", "changed_at", "email", "is_active")
+        history.merge(batch_id, new, lambda stored: _with_periods(
+            stored.select(new.columns).unionByName(new).dropDuplicates(["id", "change_no"])
+        ))
+    return history.rows().where("version IS NOT NULL").select(
+        "id", "version", F.col("changed_at").alias("valid_from"), "valid_to", "email", "is_active"
+    )
