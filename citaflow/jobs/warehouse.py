@@ -128,12 +128,17 @@ def build_fact(cat: Catalog, rebuild_requests: bool = True) -> None:
     cat.store_view(sql, "appointment_fact", DEFAULT)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> Catalog:
+def build_objects(cat: Catalog) -> None:
     """Build every warehouse object in dependency order."""
-    cat = open_catalog(spark, data_dir)
     build_dimension(cat)
     build_grid(cat)
     build_fact(cat)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> Catalog:
+    """Build every warehouse object from the raw tables under ``data_dir``."""
+    cat = open_catalog(spark, data_dir)
+    build_objects(cat)
     return cat
 
 

@@ -73,6 +73,7 @@ class Catalog:
         self.spark = spark
         self.data_dir = data_dir
         self._bucketed: set[str] = set()
+        self._stored: dict[str, str] = {}
 
     # layers ---------------------------------------------------------------
     def ensure_layer(self, layer: str | None) -> str:
@@ -207,8 +208,14 @@ class Catalog:
                     _BUCKETED[(app, name)] = state
             self._bucketed.add(name)
 
+    def use_stored(self, name: str, layer: str) -> None:
+        """Take raw table ``name`` from the table stored in ``layer`` instead of its files."""
+        self._stored[name] = self.qualified(name, layer)
+
     def raw(self, name: str) -> str:
-        """Name of a raw table for SQL models: its files, or its bucketed copy when made."""
+        """Name of a raw table for SQL models: its files, or the table that stands for them."""
+        if name in self._stored:
+            return self._stored[name]
         if name in self._bucketed:
             return f"{BUCKETED_LAYER}.{_object_name(name)}"
         return f"parquet.`{table_path(self.data_dir, name)}`"
