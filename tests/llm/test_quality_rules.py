@@ -41,3 +41,15 @@ def test_without_trusted_or_any_documents(spark):
     nobody = documents.select("doc_id").limit(0)
     assert judge_quality(documents, nobody).where("kept").count() == len(prose)
     assert judge_quality(documents.limit(0), nobody).count() == 0
+
+
+def test_a_few_words_that_trusted_texts_avoid_are_enough(spark):
+    rng = random.Random(6)
+    clean = [" ".join(f"{rng.choice(['river', 'mill', 'stone', 'sea'])}{rng.randrange(50)}" for _ in range(200)) for _ in range(300)]
+    # Made-up words stand for insults: four in two hundred.
+    rude = [" ".join([*text.split()[:196], *(f"grumbl{rng.randrange(3)}" for _ in range(4))]) for text in clean[200:260]]
+    documents = spark.createDataFrame(list(enumerate([*clean, *rude])), "doc_id long, text string")
+    trusted = documents.select("doc_id").where("doc_id < 150")
+    rows = {row.document.doc_id: row for row in judge_quality(documents, trusted).collect()}
+    assert all(rows[key].kept and rows[key].n_avoided == 0 for key in range(len(clean)))
+    assert all(not rows[len(clean) + key].kept and rows[len(clean) + key].n_avoided == 4 for key in range(len(rude)))
