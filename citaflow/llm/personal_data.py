@@ -9,6 +9,7 @@ overlapping windows around these characters and no others.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,8 +22,9 @@ from citaflow.llm.span_tagger import WINDOW, Tagger, best_tags, character_classe
 from citaflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Windows with labelled spans that the tagger is trained on, at most.
-TRAINING_WINDOWS = 1500
+#: Windows that the tagger is trained on, at most: with a find of each kind, and without any find.
+FIND_WINDOWS = 200
+OTHER_WINDOWS = 700
 #: Characters read before and after a digit or an @.
 MARGIN = 24
 STEP = WINDOW // 2
@@ -34,6 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNAL = re.compile(r"[0-9@]+")
+#: Numbers in groups, which may be phone numbers that the patterns miss.
+_GROUPED = re.compile(r"[0-9]++(?:[\x20().-]++[0-9]++)+")
 
 
 class Span(NamedTuple):
@@ -101,19 +105,59 @@ def _windows(text: str) -> Iterator[int]:
             start += STEP
 
 
+def _has_doubtful_number(text: str, spans: list[Span]) -> bool:
+    """Whether the text has a number outside the spans that may be a phone number."""
+    return any(
+        _is_phone(match[0]) and not any(span.start < match.end() and match.start() < span.end for span in spans)
+        for match in _GROUPED.finditer(text)
+    )
+
+
+def _examples(text: str) -> Iterator[tuple[str, list[Span]]]:
+    """Windows of a text with the spans inside; every find is in one of them, cut off if it is longer."""
+    spans = pattern_spans(text)
+    missing = set(spans)
+    for start in _windows(text):
+        inside = [span for span in spans if start <= span.start and span.end <= start + WINDOW]
+        missing.difference_update(inside)
+        if inside or not any(span.start < start + WINDOW and span.end > start for span in spans):
+            yield text[start : start + WINDOW], [Span(span.start - start, span.kind, span.end - start) for span in inside]
+    for span in sorted(missing):
+        start = max(span.start - max(WINDOW - (span.end - span.start), 0) // 2, 0)
+        yield text[start : start + WINDOW], [Span(span.start - start, span.kind, min(span.end - start, WINDOW))]
+
+
 def _labelled_batches(batches):
-    """Windows with their spans, as training examples."""
+    """One task's training examples: the first by hash for each place in a kind's quota.
+
+    A hash of the window's text gives its place and rank, so the choice depends on
+    neither the order of the texts nor how often one repeats.  Windows with a
+    doubtful number come last, and never teach that there is no find.
+    """
+    chosen: dict[tuple[int, int], tuple[bool, int, str, list[int]]] = {}
     for batch in batches:
-        texts, labels = [], []
         for text in batch.column(0).to_pylist():
-            spans = pattern_spans(text or "")
-            for start in _windows(text or "") if spans or text else ():
-                inside = [span for span in spans if start <= span.start and span.end <= start + WINDOW]
-                touched = any(span.start < start + WINDOW and span.end > start for span in spans)
-                if inside or not touched:
-                    texts.append(text[start : start + WINDOW])
-                    labels.append([value for span in inside for value in (span.start - start, span.kind, span.end - start)])
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels, pa.list_(pa.int32()))], names=["text", "labels"])
+            for window, spans in _examples(text or ""):
+                code = zlib.crc32(window.encode("utf-8", "surrogatepass"))
+                doubtful = None
+                for kind in {span.kind for span in spans} or {len(KINDS)}:
+                    rank, slot = divmod(code, FIND_WINDOWS if spans else OTHER_WINDOWS)
+                    best = chosen.get((kind, slot))
+                    if best and best[:2] < (False, rank):
+                        continue
+                    doubtful = _has_doubtful_number(window, spans) if doubtful is None else doubtful
+                    example = (doubtful, rank, window, [value for span in spans for value in span])
+                    if (spans or not doubtful) and (best is None or example < best):
+                        chosen[kind, slot] = example
+    rows = [{"kind": kind, "slot": slot, "example": dict(zip(("doubtful", "rank", "text", "labels"), example, strict=True))} for (kind, slot), example in chosen.items()]
+    yield pa.RecordBatch.from_pylist(rows, schema=_EXAMPLE_SCHEMA)
+
+
+_EXAMPLE = "struct<doubtful: boolean, rank: long, text: string, labels: array<int>>"
+_EXAMPLE_SCHEMA = pa.schema([
+    ("kind", pa.int32()), ("slot", pa.int32()),
+    ("example", pa.struct([("doubtful", pa.bool_()), ("rank", pa.int64()), ("text", pa.string()), ("labels", pa.list_(pa.int32()))])),
+])
 
 
 def _joined_examples(examples: list, seed: int = 2) -> Iterator[tuple[str, list[Span]]]:
@@ -129,10 +173,15 @@ def _joined_examples(examples: list, seed: int = 2) -> Iterator[tuple[str, list[
 
 
 def train_on_patterns(documents: DataFrame, text_column: str = "text") -> Tagger | None:
-    """Train the tagger on up to ``TRAINING_WINDOWS`` windows; None if nothing was found in them."""
+    """Train the tagger on windows chosen from all texts; None if the patterns find nothing in any text.
+
+    Each kind has a quota of ``FIND_WINDOWS`` windows, and those without a find one
+    of ``OTHER_WINDOWS``.
+    """
     texts = documents.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    rows = texts.mapInArrow(_labelled_batches, "text string, labels array<int>").limit(TRAINING_WINDOWS).collect()
-    examples = [(row.text, [Span(*row.labels[place : place + 3]) for place in range(0, len(row.labels), 3)]) for row in rows]
+    candidates = texts.mapInArrow(_labelled_batches, f"kind int, slot int, example {_EXAMPLE}")
+    rows = candidates.groupBy("kind", "slot").agg(F.min("example").alias("example")).select("example.text", "example.labels").distinct().collect()
+    examples = [(row.text, [Span(*row.labels[place : place + 3]) for place in range(0, len(row.labels), 3)]) for row in sorted(rows)]
     if not any(spans for _, spans in examples):
         return None
     codes, tags = [], []

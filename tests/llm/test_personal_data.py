@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from citaflow.llm import span_tagger
-from citaflow.llm.personal_data import KINDS, find_personal_data, mask_personal_data, pattern_spans
+from citaflow.llm.personal_data import KINDS, find_personal_data, mask_personal_data, pattern_spans, train_on_patterns
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -87,6 +87,24 @@ def test_tagger_adds_what_runs_together(spark):
     assert find_personal_data(documents.limit(0)).count() == 0
 
 
+def test_tagger_learns_from_finds_behind_many_other_numbers(spark):
+    rng = random.Random(8)
+    numbers = [" ".join(f"{rng.choice(['width', 'height', 'year'])} {rng.randrange(9999)} and so on for a while," for _ in range(40)) for _ in range(150)]
+    finds = [f"{_prose(rng, 9)} {_find(rng)} {_prose(rng, 9)}" for _ in range(400)]
+    joined = [f"{_prose(rng, 9)} +1 (415) 555-{rng.randrange(1000, 9999)} {_card(rng)} {_prose(rng, 9)}" for _ in range(40)]
+    documents = spark.createDataFrame(list(enumerate([*numbers, *finds, *joined])), "doc_id long, text string").coalesce(1)
+    rows = find_personal_data(documents).collect()
+    assert sum(len(row.spans) for row in rows if row.doc_id >= len(numbers) + len(finds)) > len(joined)
+    assert not any(row.spans for row in rows if row.doc_id < len(numbers))
+
+
+def test_training_needs_one_find_only(spark):
+    numbers = [(f"page {number} of 9000",) for number in range(3000)]
+    long_address = "a" * 90 + "@mail.example.com"
+    assert train_on_patterns(spark.createDataFrame(numbers, "text string")) is None
+    assert train_on_patterns(spark.createDataFrame([*numbers, (long_address,)], "text string")) is not None
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(3)
     codes, tags = rng.integers(0, span_tagger.CLASSES, (3, 7)), rng.integers(0, 5, (3, 7))
