@@ -28,7 +28,7 @@ DEFAULT = "default"
 
 def _raw(spark: SparkSession, data_dir: str):
     cat = open_catalog(spark, data_dir)
-    return cat, (lambda name: spark.table(cat.raw(name)))
+    return cat, cat.raw
 
 
 def requests_by_year_status_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,11 +53,11 @@ class Inputs:
 
     @property
     def packages(self) -> DataFrame:
-        return self.cat.spark.table(self.cat.raw("service_packages"))
+        return self.cat.raw("service_packages")
 
     @property
     def services(self) -> DataFrame:
-        return self.cat.spark.table(self.cat.raw("service_catalog"))
+        return self.cat.raw("service_catalog")
 
 
 def built_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -78,9 +78,7 @@ def lazy_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """
     cat = open_catalog(spark, data_dir)
     build_dimension(cat)
-    raw = cat.spark.table
-    services = raw(cat.raw("service_catalog"))
-    users, identities = raw(cat.raw("portal_users")), raw(cat.raw("identity_docs"))
+    users, identities, services = map(cat.raw, ("portal_users", "identity_docs", "service_catalog"))
     fact = wh.appointment_fact(wh.user_requests(users, identities, services), services)
     return Inputs(cat, fact, an.completed_per_year_from_accounts(users, identities, services))
 
@@ -91,25 +89,23 @@ def store_annual_profit(inp: Inputs) -> DataFrame:
     return cat.read("annual_profit", DEFAULT).orderBy("year")
 
 
-def store_cost_scenario(inp: Inputs) -> DataFrame:
+def store_cost_scenario(inp: Inputs, **settings) -> DataFrame:
     cat = inp.cat
-    cat.store_table(an.cost_scenario(inp.dimension, inp.packages), "cost_scenario", DEFAULT)
+    cat.store_table(an.cost_scenario(inp.dimension, inp.packages, **settings), "cost_scenario", DEFAULT)
     return cat.read("cost_scenario", DEFAULT).orderBy("year")
 
 
-def store_completion_by_budget(inp: Inputs) -> DataFrame:
+def store_completion_by_budget(inp: Inputs, **settings) -> DataFrame:
     cat = inp.cat
-    cat.store_table(
-        an.completion_by_budget(inp.fact, inp.dimension), "completion_by_budget", DEFAULT
-    )
+    cat.store_table(an.completion_by_budget(inp.fact, inp.dimension, **settings), "completion_by_budget", DEFAULT)
     return cat.read("completion_by_budget", DEFAULT).orderBy("budget")
 
 
-def store_profit_forecast(inp: Inputs) -> DataFrame:
+def store_profit_forecast(inp: Inputs, seed: int | None = None) -> DataFrame:
     cat = inp.cat
     profit = cat.read("annual_profit", DEFAULT)
     scenario = cat.read("cost_scenario", DEFAULT)
-    cat.store_table(an.profit_forecast(profit, scenario), "profit_forecast", DEFAULT)
+    cat.store_table(an.profit_forecast(profit, scenario, seed), "profit_forecast", DEFAULT)
     return cat.read("profit_forecast", DEFAULT)
 
 
@@ -128,34 +124,68 @@ def annual_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_annual_profit(lazy_inputs(spark, data_dir))
 
 
-def cost_scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_scenario_job(
+    spark: SparkSession,
+    data_dir: str,
+    package: str = an.DEFAULT_PACKAGE,
+    divisor: int = an.DEFAULT_DIVISOR,
+    periods: int = an.DEFAULT_PERIODS,
+    rate: int = an.DEFAULT_RATE,
+) -> DataFrame:
     """What-if operating cost; replaces table default.cost_scenario."""
     cat = open_catalog(spark, data_dir)
     build_dimension(cat)
-    return store_cost_scenario(Inputs(cat, None))
+    return store_cost_scenario(Inputs(cat, None), package=package, divisor=divisor, periods=periods, rate=rate)
 
 
-def completion_by_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_by_budget_job(
+    spark: SparkSession,
+    data_dir: str,
+    lo: str = an.DEFAULT_LO,
+    hi: str = an.DEFAULT_HI,
+    fraction: float = an.DEFAULT_FRACTION,
+    seed: int = an.DEFAULT_SEED,
+) -> DataFrame:
     """Sampled completion counts; replaces table default.completion_by_budget."""
-    return store_completion_by_budget(lazy_inputs(spark, data_dir))
-
-
-def profit_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_completion_by_budget(lazy_inputs(spark, data_dir), lo=lo, hi=hi, fraction=fraction, seed=seed)
+
+
+def profit_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    package: str = an.DEFAULT_PACKAGE,
+    divisor: int = an.DEFAULT_DIVISOR,
+    periods: int = an.DEFAULT_PERIODS,
+    rate: int = an.DEFAULT_RATE,
+    split_seed: int | None = None,
+) -> DataFrame:
     """Regression over the stored profit and cost results; replaces default.profit_forecast."""
     inp = lazy_inputs(spark, data_dir)
     store_annual_profit(inp)
-    store_cost_scenario(inp)
-    return store_profit_forecast(inp)
-
-
-def analyses_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store_cost_scenario(inp, package=package, divisor=divisor, periods=periods, rate=rate)
+    return store_profit_forecast(inp, split_seed)
+
+
+def analyses_run_job(
+    spark: SparkSession,
+    data_dir: str,
+    package: str = an.DEFAULT_PACKAGE,
+    divisor: int = an.DEFAULT_DIVISOR,
+    periods: int = an.DEFAULT_PERIODS,
+    rate: int = an.DEFAULT_RATE,
+    lo: str = an.DEFAULT_LO,
+    hi: str = an.DEFAULT_HI,
+    fraction: float = an.DEFAULT_FRACTION,
+    seed: int = an.DEFAULT_SEED,
+    split_seed: int | None = None,
+) -> DataFrame:
     """Build the warehouse, run the four analyses in order, report stored row counts."""
     inp = built_inputs(spark, data_dir)
     cat = inp.cat
     store_annual_profit(inp)
-    store_cost_scenario(inp)
-    store_completion_by_budget(inp)
-    store_profit_forecast(inp)
+    store_cost_scenario(inp, package=package, divisor=divisor, periods=periods, rate=rate)
+    store_completion_by_budget(inp, lo=lo, hi=hi, fraction=fraction, seed=seed)
+    store_profit_forecast(inp, split_seed)
     parts = [
         cat.read(name, DEFAULT).select(
             F.lit(name).alias("name"), F.count(F.lit(1)).alias("row_count")
@@ -233,7 +263,7 @@ def profit_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def completed_requests_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's completed requests from a straight-line trend over yearly counts."""
     cat = open_catalog(spark, data_dir)
-    return an.completed_requests_trend(cat.spark.table(cat.raw("portal_users")))
+    return an.completed_requests_trend(cat.raw("portal_users"))
 
 
 def budget_allocation_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +271,7 @@ def budget_allocation_audit_job(spark: SparkSession, data_dir: str) -> DataFrame
     cat = open_catalog(spark, data_dir)
     build_allocation(cat)
     return an.budget_allocation_audit(
-        cat.read("budget_allocation", RAW), cat.spark.table(cat.raw("annual_budget"))
+        cat.read("budget_allocation", RAW), cat.raw("annual_budget")
     )
 
 

@@ -60,26 +60,36 @@ def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return cat
 
 
-def _q(cat: Catalog, layer: str, name: str) -> str:
-    return cat.qualified(name, layer)
+def _define(cat: Catalog, template: str, inputs: dict[str, str | tuple[str, str]], **params) -> tuple[str, DataFrame]:
+    """A model as SQL over catalog names, and as rows of this catalog's own objects.
+
+    Each input is the name of a raw table, or layer and name of a built object.
+    """
+    names, frames = {}, {}
+    for key, source in inputs.items():
+        if isinstance(source, str):
+            names[key], frames[key] = cat.raw_name(source), cat.raw(source)
+        else:
+            layer, name = source
+            names[key], frames[key] = cat.qualified(name, layer), cat.read(name, layer)
+    return wh.model_sql(template, names, **params), wh.run_model(template, params, **frames)
+
+
+def _store_view(cat: Catalog, template: str, name: str, layer: str, inputs: dict, **params) -> None:
+    sql, rows = _define(cat, template, inputs, **params)
+    cat.store_view(sql, name, layer, rows)
 
 
 def build_staging(cat: Catalog, link_ids=wh.DEFAULT_LINK_IDS) -> None:
-    cat.store_view(wh.model_sql(wh.STAGE_SERVICES, {"services": cat.raw("service_catalog")}),
-                   "stage_services", RAW)
-    cat.store_view(wh.model_sql(wh.STAGE_BUDGET, {"budget": cat.raw("annual_budget")}),
-                   "stage_budget", RAW)
-    cat.store_view(wh.model_sql(wh.STAGE_LINKS, {"links": cat.raw("web_links")}, ids=link_ids),
-                   "stage_links", RAW)
+    _store_view(cat, wh.STAGE_SERVICES, "stage_services", RAW, {"services": "service_catalog"})
+    _store_view(cat, wh.STAGE_BUDGET, "stage_budget", RAW, {"budget": "annual_budget"})
+    _store_view(cat, wh.STAGE_LINKS, "stage_links", RAW, {"links": "web_links"}, ids=link_ids)
 
 
 def build_allocation(cat: Catalog, link_ids=wh.DEFAULT_LINK_IDS) -> None:
     build_staging(cat, link_ids)
-    sql = wh.model_sql(
-        wh.BUDGET_ALLOCATION,
-        {"services": _q(cat, RAW, "stage_services"), "budget": _q(cat, RAW, "stage_budget")},
-    )
-    cat.store_view(sql, "budget_allocation", RAW)
+    inputs = {"services": (RAW, "stage_services"), "budget": (RAW, "stage_budget")}
+    _store_view(cat, wh.BUDGET_ALLOCATION, "budget_allocation", RAW, inputs)
 
 
 def build_dimension(
@@ -89,43 +99,29 @@ def build_dimension(
     default_id: int = wh.DEFAULT_DEFAULT_ID,
 ) -> None:
     build_allocation(cat, (default_id, member_id))
-    sql = wh.model_sql(
-        wh.SERVICE_DIMENSION,
-        {"allocation": _q(cat, RAW, "budget_allocation"), "links": _q(cat, RAW, "stage_links")},
+    inputs = {"allocation": (RAW, "budget_allocation"), "links": (RAW, "stage_links")}
+    _store_view(
+        cat, wh.SERVICE_DIMENSION, "service_dimension", CLEAN, inputs,
         members=members, member_id=member_id, default_id=default_id,
     )
-    cat.store_view(sql, "service_dimension", CLEAN)
 
 
 def build_grid(cat: Catalog) -> None:
     build_staging(cat)
-    grid = cat.spark.sql(wh.model_sql(
-        wh.SERVICE_BUDGET_GRID,
-        {"services": _q(cat, RAW, "stage_services"), "budget": _q(cat, RAW, "stage_budget")},
-    ))
+    grid = wh.service_budget_grid(cat.read("stage_services", RAW), cat.read("stage_budget", RAW))
     cat.store_table(grid, "service_budget_grid", RAW)
 
 
 def build_requests(cat: Catalog) -> None:
-    requests = cat.spark.sql(wh.model_sql(
-        wh.USER_REQUESTS,
-        {
-            "users": cat.raw("portal_users"),
-            "identities": cat.raw("identity_docs"),
-            "services": cat.raw("service_catalog"),
-        },
-    ))
+    requests = wh.user_requests(*map(cat.raw, ("portal_users", "identity_docs", "service_catalog")))
     cat.store_table(requests, "user_requests", DEFAULT)
 
 
 def build_fact(cat: Catalog, rebuild_requests: bool = True) -> None:
     if rebuild_requests or cat.kind("user_requests", DEFAULT) is None:
         build_requests(cat)
-    sql = wh.model_sql(
-        wh.APPOINTMENT_FACT,
-        {"requests": _q(cat, DEFAULT, "user_requests"), "services": cat.raw("service_catalog")},
-    )
-    cat.store_view(sql, "appointment_fact", DEFAULT)
+    inputs = {"requests": (DEFAULT, "user_requests"), "services": "service_catalog"}
+    _store_view(cat, wh.APPOINTMENT_FACT, "appointment_fact", DEFAULT, inputs)
 
 
 def build_objects(cat: Catalog) -> None:

@@ -35,6 +35,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # Checkpoint files go when no frame reads them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)

@@ -7,22 +7,29 @@ definition evaluated on every read; a *table* is data written in full.
 Every store of a table writes a folder of its own and then points the catalog
 entry at it.  The files behind an earlier version stay, so a result that was
 opened before keeps reading the rows it was opened on, and several jobs may
-store or read the same table at once.  :meth:`Catalog.remove_replaced` deletes
-replaced versions when nobody reads them any more.
+store or read the same table at once.  A replaced version is deleted by the first
+store after :data:`KEEP_SETTING` has passed.
 
-Raw inputs are read from their files by path.  Nothing about them is kept in
-the catalog, so a file that arrives between two jobs is read by the second.
+A name stands for whatever was stored last, possibly by a job over another
+folder.  A :class:`Catalog` therefore remembers the frames behind the objects that
+it stored itself, and reads those.
+
+Raw inputs are read from their files by path.  Their columns are declared and their
+files are listed anew for each job, so a file that arrives between two jobs is read
+by the second.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citaflow.sources.tables import files_state, table_path
+from citaflow.sources.tables import RAW_SCHEMAS, files_state, read_table, table_path
 
 DEFAULT_LAYER = "default"
 # Layer holding bucketed copies of the raw tables that are joined on a key.
@@ -32,12 +39,16 @@ BUCKETED_TABLES = {"portal_users": "id", "identity_docs": "id"}
 # Session setting: bucket count for those copies (unset or 0: read the files directly).
 BUCKETS_SETTING = "citaflow.landing.buckets"
 
+# Session setting: seconds for which open results may read a table version that was replaced.
+KEEP_SETTING = "citaflow.versions.keepSeconds"
+KEEP_SECONDS = "3600"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 # Catalog entries are looked up and changed in one step, whichever thread does it.
 _CHANGES = threading.RLock()
-# Table versions stored by this process: (application id, layer, name) -> folders, oldest first.
-_VERSIONS: dict[tuple[str, str, str], list[str]] = {}
+# Table versions stored by this process: (application id, layer, name) -> (folder, when stored), oldest first.
+_VERSIONS: dict[tuple[str, str, str], list[tuple[str, float]]] = {}
 # View definitions stored by this process: (application id, layer, name) -> SQL.
 _VIEWS: dict[tuple[str, str, str], str] = {}
 # Bucketed copies made by this process: (application id, name) -> (source, its files' state, buckets).
@@ -74,6 +85,9 @@ class Catalog:
         self.data_dir = data_dir
         self._bucketed: set[str] = set()
         self._stored: dict[str, str] = {}
+        self._registered: set[str] = set()
+        # What this catalog stored: (layer, name) -> its rows.
+        self._own: dict[tuple[str, str], DataFrame] = {}
 
     # layers ---------------------------------------------------------------
     def ensure_layer(self, layer: str | None) -> str:
@@ -127,7 +141,9 @@ class Catalog:
         with _CHANGES:
             self._point_at(name, layer, path, stored, bool(partition_by))
             key = (self.spark.sparkContext.applicationId, layer, name)
-            _VERSIONS.setdefault(key, []).append(path)
+            _VERSIONS.setdefault(key, []).append((path, time.monotonic()))
+        self._own[layer, name] = stored
+        self.remove_replaced(name, layer, float(self.spark.conf.get(KEEP_SETTING, KEEP_SECONDS)))
         return stored
 
     def _point_at(self, name: str, layer: str, path: str, stored: DataFrame, partitioned: bool) -> None:
@@ -135,7 +151,7 @@ class Catalog:
         target = self.qualified(name, layer)
         same = (
             self._kind(name, layer) == "table" and not partitioned
-            and self.read(name, layer).dtypes == stored.dtypes
+            and self.spark.table(target).dtypes == stored.dtypes
         )
         if same:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
@@ -145,23 +161,30 @@ class Catalog:
         if partitioned:
             self.spark.sql(f"MSCK REPAIR TABLE {target}")
 
-    def remove_replaced(self, name: str, layer: str | None = None) -> int:
-        """Delete the versions of a table that this process stored and has since replaced.
+    def remove_replaced(self, name: str, layer: str | None = None, older_than: float = 0) -> int:
+        """Delete the versions of a table that this process stored and replaced over ``older_than`` seconds ago.
 
-        Call it when no open result reads them.  Returns how many were deleted.
+        No open result may read them any more.  Returns how many were deleted.
         """
         key = (self.spark.sparkContext.applicationId, layer_name(layer), name)
         with _CHANGES:
-            replaced, _VERSIONS[key] = _VERSIONS.get(key, [])[:-1], _VERSIONS.get(key, [])[-1:]
+            versions = _VERSIONS.get(key, [])
+            # A version was replaced when the next one was stored.
+            old = sum(time.monotonic() - replaced >= older_than for _, replaced in versions[1:])
+            removed, _VERSIONS[key] = versions[:old], versions[old:]
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        for folder in replaced:
+        for folder, _ in removed:
             path = jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(conf).delete(path, True)
-        return len(replaced)
+        return len(removed)
 
     # views ----------------------------------------------------------------
-    def store_view(self, sql: str, name: str, layer: str | None = None) -> DataFrame:
-        """Create or replace view ``layer.name`` defined by ``sql`` over catalog names."""
+    def store_view(self, sql: str, name: str, layer: str | None = None, rows: DataFrame | None = None) -> DataFrame:
+        """Create or replace view ``layer.name`` defined by ``sql`` over catalog names.
+
+        ``rows`` is the same query over this catalog's own objects; without it, the
+        view is read by name.
+        """
         layer = self.ensure_layer(layer)
         key = (self.spark.sparkContext.applicationId, layer, name)
         with _CHANGES:
@@ -173,12 +196,14 @@ class Catalog:
                     self._drop(name, layer)
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {sql}")
                 _VIEWS[key] = sql
-            return self.read(name, layer)
+            self._own[layer, name] = self.spark.table(f"{layer}.{name}") if rows is None else rows
+            return self._own[layer, name]
 
     # reads ----------------------------------------------------------------
     def read(self, name: str, layer: str | None = None) -> DataFrame:
-        """Read a stored object by layer and name (a catalog scan)."""
-        return self.spark.table(f"{layer_name(layer)}.{_object_name(name)}")
+        """Read an object by layer and name: as this catalog stored it, else as stored last by any job."""
+        own = self._own.get((layer_name(layer), name))
+        return self.spark.table(f"{layer_name(layer)}.{_object_name(name)}") if own is None else own
 
     def kind(self, name: str, layer: str | None = None) -> str | None:
         return self._kind(name, layer_name(layer))
@@ -210,15 +235,36 @@ class Catalog:
 
     def use_stored(self, name: str, layer: str) -> None:
         """Take raw table ``name`` from the table stored in ``layer`` instead of its files."""
-        self._stored[name] = self.qualified(name, layer)
+        self._stored[name] = layer
 
-    def raw(self, name: str) -> str:
-        """Name of a raw table for SQL models: its files, or the table that stands for them."""
+    def raw(self, name: str) -> DataFrame:
+        """Rows of a raw table: its files, or the table that stands for them."""
         if name in self._stored:
-            return self._stored[name]
+            return self.read(name, self._stored[name])
+        if name in self._bucketed:
+            return self.spark.table(f"{BUCKETED_LAYER}.{_object_name(name)}")
+        return read_table(self.spark, self.data_dir, name)
+
+    def raw_name(self, name: str) -> str:
+        """Name of a raw table for the definitions of views."""
+        if name in self._stored:
+            return self.qualified(name, self._stored[name])
         if name in self._bucketed:
             return f"{BUCKETED_LAYER}.{_object_name(name)}"
-        return f"parquet.`{table_path(self.data_dir, name)}`"
+        path = table_path(self.data_dir, name)
+        if name not in RAW_SCHEMAS:
+            return f"parquet.`{path}`"
+        layer = f"landing_{hashlib.sha256(self.data_dir.encode()).hexdigest()[:12]}"
+        target = self.qualified(name, layer)
+        if name not in self._registered:
+            with _CHANGES:
+                self.ensure_layer(layer)
+                if self._kind(name, layer) is None:
+                    self.spark.sql(f"CREATE TABLE {target} ({RAW_SCHEMAS[name]}) USING parquet LOCATION '{path}'")
+                else:
+                    self.spark.catalog.refreshTable(target)
+            self._registered.add(name)
+        return target
 
 
 def publish_to_layer(

@@ -10,20 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Raw tables of the appointment warehouse and the fleet register.
-RAW_TABLES = (
-    "portal_users",
-    "identity_docs",
-    "service_catalog",
-    "annual_budget",
-    "web_links",
-    "service_packages",
-    "driving_tests",
-    "regional_visits",
-    "fleet_assets",
-    "service_requests",
-    "account_changes",
-)
+# Columns of each raw table.  They are declared, so opening a table reads none of its files.
+RAW_SCHEMAS = {
+    "portal_users": (
+        "id BIGINT, first_name STRING, last_name STRING, email STRING, password_hash STRING, role_type_id INT,"
+        " realm STRING, username STRING, email_verified INT, verification_token STRING, is_deleted INT,"
+        " telephone STRING, language_id INT, is_active INT, sex INT, created_by BIGINT, created_at TIMESTAMP_NTZ,"
+        " updated_by BIGINT, updated_at TIMESTAMP_NTZ, deletion_justification STRING"
+    ),
+    "identity_docs": "id BIGINT, national_id STRING, age INT",
+    "service_catalog": "service_id BIGINT, service STRING, est_days INT, price BIGINT",
+    "annual_budget": "year INT, budget BIGINT, cost BIGINT",
+    "web_links": "id BIGINT, link STRING",
+    "service_packages": "name STRING, package_price BIGINT",
+    "driving_tests": "year INT, approved BIGINT, failed BIGINT, no_show BIGINT, total BIGINT",
+    "regional_visits": "year INT, quarter INT, semester INT, region_code STRING, region STRING, visits BIGINT",
+    "fleet_assets": "recorded_at TIMESTAMP_NTZ, name STRING, capacity INT, packed_items STRING",
+    "service_requests": (
+        "request_id BIGINT, account_id BIGINT, service_id BIGINT, requested_at TIMESTAMP_NTZ,"
+        " appointment_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ, is_completed INT"
+    ),
+    "account_changes": "change_no BIGINT, id BIGINT, op STRING, changed_at TIMESTAMP_NTZ, email STRING, is_active INT",
+}
+RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,8 +40,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read one raw table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Lazily read one raw table; one without declared columns is asked for them first."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def files_state(spark: SparkSession, path: str) -> int:

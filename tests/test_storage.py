@@ -263,6 +263,7 @@ def test_jobs_at_once_and_files_that_arrive_between_them(spark, tmp_path):
 
     folder = tmp_path / "raw"
     shutil.copytree(scale_dir(), folder)
+    folder.chmod(0o755)
     jobs = [warehouse.appointment_fact_job, analyses.profit_forecast_job, analyses.profit_regression_fit_job, analyses.annual_profit_job] * 2
     with ThreadPoolExecutor(4) as pool:
         assert all(pool.map(lambda job: job(spark, str(folder)).count(), jobs))
@@ -276,6 +277,62 @@ def test_jobs_at_once_and_files_that_arrive_between_them(spark, tmp_path):
     assert accounts.requests_by_year_status_job(spark, str(folder)).agg({"requests": "sum"}).first()[0] == 2 * before
 
 
+def test_jobs_over_two_folders_at_once_return_their_own_rows(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from citaflow.jobs import analyses, fleet, warehouse
+    from tests.helpers import scale_dir, spark_rows
+
+    folders = [scale_dir("sf0.001"), scale_dir("sf0.01")]
+    jobs = [warehouse.warehouse_build_job, analyses.analyses_run_job, fleet.asset_dimension_job, fleet.asset_listing_job,
+            analyses.profit_forecast_job, warehouse.service_dimension_job]
+
+    def rows(task):
+        job, folder = task
+        frame = job(spark, folder)
+        if job is analyses.profit_forecast_job:
+            # The split is random, but the scored rows are rows of this folder's profit.
+            return set(frame.select("service", "year", "profit").collect()) <= profits[folder]
+        return spark_rows(frame.drop("loaded_at")) if job is not analyses.analyses_run_job else spark_rows(frame)[:2]
+
+    profits = {folder: set(analyses.annual_profit_job(spark, folder).select("service", "year", "profit").collect()) for folder in folders}
+    tasks = [(job, folder) for job in jobs for folder in folders]
+    alone = list(map(rows, tasks))
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(rows, tasks)) == alone
+    assert all(found is True for (job, _), found in zip(tasks, alone) if job is analyses.profit_forecast_job)
+
+
+def test_replaced_versions_are_deleted_after_a_while(spark):
+    import pathlib
+
+    from citaflow.sources.catalog import KEEP_SETTING
+
+    cat = Catalog(spark)
+    folder = pathlib.Path(cat.layer_location("scratch").removeprefix("file:"))
+    spark.conf.set(KEEP_SETTING, "0")
+    try:
+        for size in range(4):
+            cat.store_table(spark.range(size), "short_lived", "scratch")
+    finally:
+        spark.conf.unset(KEEP_SETTING)
+    assert len(list(folder.glob("short_lived-*"))) == 1
+    assert spark.table("scratch.short_lived").count() == 3
+
+
+def test_opening_the_service_dimension_starts_no_spark_job(spark):
+    from citaflow.jobs.warehouse import service_dimension_job
+    from tests.helpers import scale_dir
+
+    spark.sparkContext.setJobGroup("opening", "")
+    try:
+        dimension = service_dimension_job(spark, scale_dir())
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opening")
+        assert dimension.count() > 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_other_page_ids_an_empty_catalogue_and_a_missing_package(spark, tmp_path):
     import pytest
 
@@ -285,16 +342,16 @@ def test_other_page_ids_an_empty_catalogue_and_a_missing_package(spark, tmp_path
     from tests.helpers import scale_dir
 
     cat = open_catalog(spark, scale_dir())
-    ids = [row.id for row in spark.table(cat.raw("web_links")).where("id NOT IN (251, 12493)").orderBy("id").limit(2).collect()]
+    ids = [row.id for row in cat.raw("web_links").where("id NOT IN (251, 12493)").orderBy("id").limit(2).collect()]
     build_dimension(cat, member_id=ids[0], default_id=ids[1])
     assert cat.read("service_dimension", CLEAN).count() > 0
     build_dimension(cat)
 
-    users, identities, services = (spark.table(cat.raw(name)) for name in ("portal_users", "identity_docs", "service_catalog"))
+    users, identities, services = (cat.raw(name) for name in ("portal_users", "identity_docs", "service_catalog"))
     assert wh.user_requests(users, identities, services.limit(0)).count() == 0
     unpriced = spark.createDataFrame([("a", 2020, None)], "service string, year int, annual_cost long")
     with pytest.raises(Exception, match="no package named"):
-        an.cost_scenario(unpriced, spark.table(cat.raw("service_packages")), package="absent").collect()
+        an.cost_scenario(unpriced, cat.raw("service_packages"), package="absent").collect()
 
 
 def test_line_ends_inside_quotes_stay(spark, tmp_path):
