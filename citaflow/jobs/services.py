@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citaflow.jobs.warehouse import DEFAULT, open_catalog
 from citaflow.plans import services as sv
+from citaflow.plans.completion import CompletionModel, choose_completion_model, load_completion_model
+from citaflow.sources.catalog import Catalog
 from citaflow.sources.tables import read_table
 
 TESTED_TABLES = ("service_catalog", "annual_budget", "web_links", "portal_users", "identity_docs", "service_requests")
@@ -44,6 +50,25 @@ def completion_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.completion_prediction(read_table(spark, data_dir, "service_requests"))
 
 
+def completion_model_choice_job(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", until: str = "2024-01-01"
+) -> DataFrame:
+    """Compare model settings on later months and store the best model; its folder is in default.completion_model."""
+    cat = open_catalog(spark, data_dir)
+    model, trials = choose_completion_model(
+        cat.raw("service_requests"), datetime.fromisoformat(cutoff), datetime.fromisoformat(until)
+    )
+    folder = f"{cat.layer_location(DEFAULT)}/models/completion-{uuid.uuid4().hex}"
+    model.save(folder)
+    cat.store_table(spark.createDataFrame([(str(model.setting), folder)], "setting string, folder string"), "completion_model", DEFAULT)
+    return spark.createDataFrame(trials, "setting string, trained long, tried long, error double, chosen boolean")
+
+
+def stored_completion_model(spark: SparkSession) -> CompletionModel:
+    """The model that was chosen last."""
+    return load_completion_model(spark, Catalog(spark).read("completion_model", DEFAULT).first()["folder"])
+
+
 # --------------------------------------------------------------------------
 # check SQL over the raw tables (DuckDB dialect)
 # --------------------------------------------------------------------------

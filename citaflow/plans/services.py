@@ -9,18 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citaflow.functions.columns import normalised_national_id
 from citaflow.operators.components import connected_components
-
-#: Requests that an account's own completed share is mixed with before it counts fully.
-ACCOUNT_PRIOR = 4.0
+from citaflow.plans.completion import decided_before, fit_completion_model
 
 
 def _listed(catalogue: DataFrame, *columns: str) -> DataFrame:
@@ -148,45 +142,6 @@ def applicant_dimension(users: DataFrame, identities: DataFrame, changes: DataFr
 
 
 def completion_prediction(requests: DataFrame, cutoff: datetime = datetime(2024, 1, 1)) -> DataFrame:
-    """Chance of completion of every request made at or after ``cutoff``.
-
-    A logistic regression over service, days until the appointment, its hour and
-    weekday, and how often the account completed earlier requests.  It learns
-    from requests closed before ``cutoff`` only; in training, an account's share
-    leaves the request itself out.  Without training requests all chances are 0.5.
-    """
-    once = requests.dropDuplicates(["request_id"])
-    when = F.lit(cutoff).cast("timestamp_ntz")
-    past = once.where((F.col("closed_at") < when) & F.col("is_completed").isNotNull()).withColumn(
-        "label", (F.col("is_completed") == 1).cast("double")
-    )
-    coming = once.where(F.col("requested_at") >= when)
-    seen = past.agg(F.count("*").alias("requests"), F.avg("label").alias("share")).first()
-    if not seen["requests"] or seen["share"] in (0.0, 1.0):
-        chance = 0.5 if not seen["requests"] else seen["share"]
-        return coming.select("request_id", "is_completed", F.lit(chance).alias("probability"))
-    accounts = past.where("account_id IS NOT NULL").groupBy("account_id").agg(
-        F.sum("label").alias("completed"), F.count("*").alias("closed")
-    )
-
-    def described(rows: DataFrame, own: Column, own_count: int) -> DataFrame:
-        completed, closed = F.coalesce(F.col("completed") - own, F.lit(0.0)), F.coalesce(F.col("closed") - own_count, F.lit(0))
-        wait = F.datediff("appointment_at", "requested_at")
-        return rows.join(accounts, "account_id", "left").select(
-            *rows.columns,
-            F.col("service_id").cast("string").alias("service"),
-            F.floor(F.log2(F.greatest(wait, F.lit(0)) + 1) * 2).cast("string").alias("wait_band"),
-            F.coalesce(F.log1p(F.greatest(wait, F.lit(0)).cast("double")), F.lit(0.0)).alias("wait"),
-            F.hour("appointment_at").cast("string").alias("hour"),
-            F.dayofweek("appointment_at").cast("string").alias("weekday"),
-            ((completed + ACCOUNT_PRIOR * seen["share"]) / (closed + ACCOUNT_PRIOR) - seen["share"]).alias("account_share"),
-        )
-
-    model = Pipeline(stages=[
-        FeatureHasher(
-            inputCols=["service", "wait_band", "wait", "hour", "weekday", "account_share"], outputCol="features", numFeatures=4096
-        ),
-        LogisticRegression(maxIter=50, regParam=1e-4),
-    ]).fit(described(past, F.col("label"), 1))
-    scored = model.transform(described(coming, F.lit(0.0), 0))
-    return scored.select("request_id", "is_completed", F.get(vector_to_array("probability"), F.lit(1)).alias("probability"))
+    """Chance of completion of every request made at or after ``cutoff``, learned from those closed before it."""
+    coming = requests.dropDuplicates(["request_id"]).where(F.col("requested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return fit_completion_model(decided_before(requests, cutoff)).predict(coming).select("request_id", "is_completed", "probability")

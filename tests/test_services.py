@@ -4,8 +4,9 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
-from citaflow.jobs.services import completion_prediction_job
+from citaflow.jobs.services import completion_model_choice_job, completion_prediction_job, stored_completion_model
 from citaflow.plans import services as sv
+from citaflow.plans.completion import choose_completion_model
 from citaflow.sources.tables import read_table
 from citaflow.streaming.incremental import CHANGE_COLUMNS, apply_batches, merge_account_changes, request_table
 from tests import fixtures as fx
@@ -41,6 +42,35 @@ def test_predictions_beat_the_average_on_later_requests(spark):
     assert ours <= 0.95 * sum((share - done) ** 2 for _, done in judged)
 
 
+def test_chosen_model_is_stored_and_predicts_the_same(spark):
+    data_dir = scale_dir("sf0.01")
+    trials = completion_model_choice_job(spark, data_dir).collect()
+    known = read_table(spark, data_dir, "service_requests").dropDuplicates(["request_id"]).toPandas()
+    cutoff = datetime(2023, 7, 1)
+    decided = known[known["is_completed"].notna()]
+    past = decided[decided["closed_at"] < cutoff]
+    coming = decided[(decided["requested_at"] >= cutoff) & (decided["closed_at"] < CUTOFF)]
+    assert {(row.trained, row.tried) for row in trials} == {(len(past), len(coming))} and len(trials) >= 3
+    (best,) = [row for row in trials if row.chosen]
+    assert best.error == min(row.error for row in trials)
+    outcomes = (coming["is_completed"] == 1).astype(float)
+    assert best.error <= 0.95 * ((outcomes - (past["is_completed"] == 1).mean()) ** 2).mean()
+
+    model = stored_completion_model(spark)
+    assert str(model.setting) == best.setting
+    frame = spark.createDataFrame(coming[["request_id", "is_completed"]]).select("request_id").join(
+        read_table(spark, data_dir, "service_requests").dropDuplicates(["request_id"]), "request_id"
+    )
+    errors = [(row.probability - (row.is_completed == 1)) ** 2 for row in model.predict(frame).collect()]
+    assert abs(sum(errors) / len(errors) - best.error) < 1e-9
+
+
+def test_choice_without_past_requests(spark):
+    requests = read_table(spark, scale_dir(), "service_requests").limit(0)
+    model, trials = choose_completion_model(requests, datetime(2023, 7, 1), CUTOFF)
+    assert model.share == 0.5 and [trial.chosen for trial in trials] == [True, False, False, False]
+
+
 def test_predictions_without_past_requests(spark):
     requests = read_table(spark, scale_dir(), "service_requests")
     found = sv.completion_prediction(requests.where("closed_at IS NULL OR closed_at >= '2024-01-01'"), CUTOFF)
