@@ -7,8 +7,8 @@
   Each stored change knows the period it began, if any, so late and repeated
   changes lead to the same history as changes on time.
 
-Both tables are split by account id (:class:`BucketedTable`): a batch rewrites
-only the buckets its accounts fall into, and a restart resumes after the last
+Both tables are split by account id (:class:`MergedTable`): a batch rewrites
+only the partitions its accounts fall into, and a restart resumes after the last
 batch that was applied in full.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citaflow.sources.catalog import Catalog
-from citaflow.streaming.bucketed import BucketedTable
+from citaflow.streaming.merged import MergedTable
 from citaflow.streaming.requests import request_rows
 
 REQUEST_COLUMNS = (
@@ -29,9 +29,9 @@ REQUEST_COLUMNS = (
 CHANGE_COLUMNS = "change_no long, id long, op string, changed_at timestamp_ntz, email string, is_active int"
 
 
-def request_table(spark: SparkSession, root: str) -> BucketedTable:
+def request_table(spark: SparkSession, root: str) -> MergedTable:
     """The merged request table under ``root``."""
-    return BucketedTable(spark, root, "id", REQUEST_COLUMNS)
+    return MergedTable(spark, root, "id", REQUEST_COLUMNS)
 
 
 def last_applied(spark: SparkSession, root: str) -> int | None:
@@ -67,11 +67,9 @@ def apply_batches(
         done = batch_id
     if done is None:
         raise ValueError("no batch has been applied")
-    folders = sorted(requests.files().values())
-    if folders:
-        parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-        Catalog(spark).store_view(parts, table, layer)
-    return requests.rows()
+    columns = ", ".join(requests.rows().columns)
+    sql = f"SELECT {columns} FROM parquet.`{requests.root}/rows` WHERE {requests.key} IS NOT NULL"
+    return Catalog(spark).store_view(sql, table, layer, requests.rows())
 
 
 def _with_periods(changes: DataFrame) -> DataFrame:
@@ -104,7 +102,7 @@ def merge_account_changes(spark: SparkSession, batches: Iterable[tuple[int, Data
     lasts), ``email`` and ``is_active``.  Changes are known by ``change_no``: one
     that comes again alters nothing.
     """
-    history = BucketedTable(spark, root, "id", f"{CHANGE_COLUMNS}, version long, valid_to timestamp_ntz")
+    history = MergedTable(spark, root, "id", f"{CHANGE_COLUMNS}, version long, valid_to timestamp_ntz")
     done = history.last_applied()
     for batch_id, changes in batches:
         if done is not None and batch_id <= done:

@@ -4,12 +4,15 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from citaflow.jobs.services import completion_model_choice_job, completion_prediction_job, stored_completion_model
 from citaflow.plans import services as sv
 from citaflow.plans.completion import choose_completion_model
 from citaflow.sources.tables import read_table
-from citaflow.streaming.incremental import CHANGE_COLUMNS, apply_batches, merge_account_changes, request_table
-from tests import fixtures as fx
+from citaflow.streaming.incremental import CHANGE_COLUMNS, merge_account_changes
+from citaflow.streaming.merged import MergedTable
 from tests.helpers import scale_dir
 
 CUTOFF = datetime(2024, 1, 1)
@@ -93,12 +96,39 @@ def test_history_is_the_same_for_late_and_repeated_changes(spark):
     assert history([changes]) == history([late[:25], late[10:40], [], late[40:] + late[:5]])
 
 
-def test_a_batch_leaves_the_files_of_other_buckets_alone(spark):
-    t = fx.frames(spark)
-    root = tempfile.mkdtemp(prefix="citaflow-buckets-") + "/table"
-    apply_batches(spark, [(0, t["users"])], t["identities"], t["services"], root, table="bucket_test")
-    before = request_table(spark, root).files()
-    apply_batches(spark, [(1, t["users"].where("id = 3"))], t["identities"], t["services"], root, table="bucket_test")
-    after = request_table(spark, root).files()
-    assert before.keys() == after.keys()
-    assert sum(before[bucket] != after[bucket] for bucket in before) == 1
+def test_a_batch_leaves_other_partitions_alone(spark):
+    root = tempfile.mkdtemp(prefix="citaflow-merged-") + "/table"
+    table = MergedTable(spark, root, "id", "id long, value string", rows_per_partition=10)
+
+    def files():
+        return {row[0]: row[1] for row in table.partitioned_rows().select("key_part", F.input_file_name()).distinct().collect()}
+
+    def merge(batch, rows):
+        new = spark.createDataFrame(rows, "id long, value string")
+        table.merge(batch, new, lambda stored: stored.join(new, "id", "left_anti").unionByName(new.where("value IS NOT NULL")))
+
+    merge(0, [(number, "first") for number in range(70)])
+    before = files()
+    assert len(before) == 8
+    merge(1, [(3, "second")])
+    after = files()
+    assert sum(before[part] != after[part] for part in before) == 1
+    # Emptied partitions are replaced too, and a larger table gets more of them.
+    merge(2, [(number, None) for number in range(60)])
+    assert sorted(map(tuple, table.rows().collect())) == [(number, "first") for number in range(60, 70)]
+    merge(3, [(number, "third") for number in range(200)])
+    assert len(files()) == 32 and table.rows().count() == 200 and table.last_applied() == 3
+
+
+def test_a_merge_that_stopped_midway_is_finished(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="citaflow-merged-") + "/table"
+    table = MergedTable(spark, root, "id", "id long", rows_per_partition=4)
+    table.merge(0, spark.range(20), lambda stored: stored.unionByName(spark.range(20)))
+    with monkeypatch.context() as patched:
+        patched.setattr(MergedTable, "_replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(1, spark.range(20, 24), lambda stored: stored.unionByName(spark.range(20, 24)))
+    assert table.last_applied() == 0
+    for batch in (1, 2):
+        table.merge(batch, spark.range(20 * batch, 20 * batch + 4), lambda stored, batch=batch: stored.unionByName(spark.range(20 * batch, 20 * batch + 4)))
+    assert sorted(row.id for row in table.rows().collect()) == [*range(24), *range(40, 44)]
