@@ -1,9 +1,16 @@
 """Judge texts by their perplexity under a model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing
-over four characters.  Characters are reduced to ``SYMBOLS`` classes, so the
-finished model is a table of at most 48**4 numbers (21 MB), whatever the size of
-the corpus, and may go to every task.  Counts cover all trusted texts.
+The model is an interpolated n-gram model with modified Kneser-Ney smoothing over
+runs of four characters.  Its counts stay in tables dealt out by hash, whatever
+their size:
+
+1. Documents are dealt into parts.  Each part sends every run that it holds once,
+   with how often its trusted texts have it.
+2. Joins between the tables of long and short runs turn the counts into chances.
+3. Each part gets the chances of its own runs back and scores its documents.
+
+A language has a limited number of such runs in use, so a part sends far less than
+its texts.
 """
 
 from __future__ import annotations
@@ -14,100 +21,165 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.quality_rules import trusted_documents
-from citaflow.llm.word_hashes import text_slices
+from citaflow.session import checkpoint
 from citaflow.sources.tables import read_table
 
-SYMBOLS = 48
 ORDER = 4
+#: Bits of a character in the number of a run, and how many numbers a character may have.
+BITS = 16
+SYMBOLS = 2**BITS
+#: Characters of a part's documents, about.
+PART_CHARS = 20_000_000
 #: Share of a language's trusted texts that stay within its limit.
 QUANTILE = 0.995
 #: Factor on the limit for texts that the model has not seen.
 MARGIN = 1.05
+#: Characters of texts handled at once; only a longer single text takes more.
+SLICE_CHARS = 2_000_000
 
 
-def _symbol_table() -> np.ndarray:
-    """Class of each UTF-8 byte: small letters, marks, and groups of the rest."""
-    table = np.full(256, 47, dtype=np.int64)
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[ord("A") : ord("Z") + 1] = 26
-    table[ord("0") : ord("9") + 1] = 27
-    table[[9, 11, 12, 13, 32]], table[10] = 28, 29
-    for place, mark in enumerate(".,!?-'|#:\""):
-        table[ord(mark)] = 30 + place
-    table[0x80:0xC0] = 40 + np.arange(64) % 6
-    table[0xC0:] = 46
-    return table
-
-
-_SYMBOL = _symbol_table()
+def text_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the run that each character ends, and the texts' lengths; a text begins after three line ends.
 
-
-def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each run of four symbols, and how many runs each text has; a text begins after three line ends."""
-    lengths = np.diff(bounds)
-    symbols = np.full(len(data) + 3 * len(lengths), 29, dtype=np.int64)
-    symbols[np.arange(len(data)) + 3 * np.repeat(np.arange(1, len(lengths) + 1), lengths)] = _SYMBOL[data]
-    codes = np.zeros(max(len(symbols) - 3, 0), dtype=np.int64)
+    Characters beyond the first 65,536 share the 6,400 numbers of private ones.
+    """
+    lengths = np.array([len(text) for text in texts], dtype=np.int64)
+    line = "".join("\n" * (ORDER - 1) + text for text in texts)
+    symbols = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    symbols = np.where(symbols < SYMBOLS, symbols, 0xE000 + symbols % np.uint64(6400))
+    count = max(len(symbols) - ORDER + 1, 0)
+    runs = np.zeros(count, dtype=np.uint64)
     for place in range(ORDER):
-        codes = codes * SYMBOLS + symbols[place : place + len(codes)]
-    begins = bounds[:-1] + 3 * np.arange(len(lengths))
-    return codes[np.arange(len(data)) + np.repeat(begins - bounds[:-1], lengths)], lengths
-
-
-def _count_batches(batches):
-    """Counts of one task's texts, added up before they are sent."""
-    total = np.zeros(SYMBOLS**ORDER, dtype=np.int32)
+        runs = runs << np.uint64(BITS) | symbols[place : place + count]
+    # Runs that begin in one text and end in the next one's line ends are left out.
+    gaps = (ORDER - 1) * np.repeat(np.arange(len(texts)), lengths)
+    return runs[np.arange(lengths.sum()) + gaps].view(np.int64), lengths
+
+
+def _slices(texts: list[str | None]):
+    """Consecutive texts, some at a time, with the place of the first."""
+    first, size = 0, 0
+    for place, text in enumerate(texts):
+        if size and size + len(text or "") > SLICE_CHARS:
+            yield first, [text or "" for text in texts[first:place]]
+            first, size = place, 0
+        size += len(text or "")
+    if first < len(texts):
+        yield first, [text or "" for text in texts[first:]]
+
+
+def _by_part(batches):
+    """(part, rows) of consecutive rows of one part, and (part, None) after its last one."""
+    current = None
     for batch in batches:
-        for _, data, bounds in text_slices(batch.column(0)):
-            codes, counts = np.unique(_grams(data, bounds)[0], return_counts=True)
-            total[codes] += counts.astype(np.int32)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], names=["gram", "count"])
+        parts = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)] if len(parts) else [0]
+        for start, end in zip(edges, edges[1:]):
+            if current is not None and parts[start] != current:
+                yield current, None
+            current = int(parts[start])
+            yield current, batch.slice(start, end - start)
+    if current is not None:
+        yield current, None
+
 
+def _added(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run once, with its counts added up."""
+    order = np.argsort(runs, kind="stable")
+    runs, counts = runs[order], counts[order]
+    firsts = np.flatnonzero(np.diff(runs, prepend=runs[:1] - 1))
+    return runs[firsts], np.add.reduceat(counts, firsts) if len(firsts) else counts
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last symbol after the others, for every possible run.
 
-    ``counts`` has one axis per place.  Shorter runs count in how many different
-    longer ones they end.  Three discounts, for counts of one, two, and more, come
-    from the numbers of runs seen one to four times.
+def _count_batches(batches):
+    """Every run of a part, with its number in trusted texts."""
+    known = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for part, rows in _by_part(batches):
+        if rows is None:
+            runs, counts = known
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), part), pa.int32()), pa.array(runs), pa.array(counts)], names=["part", "run", "count"])
+            known = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            continue
+        trusted = rows.column(1).to_numpy(zero_copy_only=False)
+        for first, texts in _slices(rows.column(2).to_pylist()):
+            runs, lengths = text_runs(texts)
+            good = np.repeat(trusted[first : first + len(texts)], lengths)
+            for chosen, weight in ((good, 1), (~good, 0)):
+                found, counts = np.unique(runs[chosen], return_counts=True)
+                known = _added(np.concatenate([known[0], found]), np.concatenate([known[1], counts * weight]))
+
+
+def chances(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Chance of each run's last character after the others: columns ``run`` and ``chance``.
+
+    ``counts`` has ``run`` and ``count``, 0 for runs that trusted texts lack.  Shorter
+    runs count in how many different longer ones they end.  Three discounts, for
+    counts of one, two, and more, come from the numbers of runs seen one to four times.
     """
-    if counts.ndim == 0:
-        return np.float32(1 / SYMBOLS)
-    shorter = kneser_ney((counts > 0).sum(axis=0, dtype=np.int32)) if counts.ndim > 1 else np.float32(1 / SYMBOLS)
-    if counts.ndim > 1:
-        shorter = np.exp(shorter)
-    seen = [max(int((counts == number).sum()), 1) for number in range(1, 5)]
+    if order == 0:
+        return counts.select("run", F.lit(1 / SYMBOLS).alias("chance"))
+    counts = checkpoint(counts)
+    shorter = F.col("run").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+    lower = chances(counts.groupBy(shorter.alias("run")).agg(F.count_if(F.col("count") > 0).alias("count")), order - 1)
+
+    seen = [max(number, 1) for number in counts.agg(*(F.count_if(F.col("count") == number) for number in range(1, 5))).first()]
     ratio = seen[0] / (seen[0] + 2 * seen[1])
-    discounts = np.clip([number - (number + 1) * ratio * seen[number] / seen[number - 1] for number in (1, 2, 3)], 0.1, [0.9, 1.9, 2.9])
-    total = counts.sum(axis=-1, keepdims=True, dtype=np.int64).astype(np.float32)
-    discount = np.concatenate([[0], discounts]).astype(np.float32)[np.minimum(counts, 3)]
-    spare = discount.sum(axis=-1, keepdims=True)
-    unseen = total == 0
-    chance = (counts - discount) / np.where(unseen, 1, total) + np.where(unseen, 1, spare / np.where(unseen, 1, total)) * shorter
-    return np.log(chance.astype(np.float32))
-
-
-def train_model(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
-    """Log probability table from all texts whose id is in ``trusted``."""
-    known = trusted.select(F.col(id_column).alias("id")).distinct().hint("merge")
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(known, "id").select("text")
-    counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-    summed = texts.mapInArrow(_count_batches, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-    table = summed.toArrow()
-    counts[table["gram"].to_numpy()] = table["count"].to_numpy()
-    return kneser_ney(np.minimum(counts, 2**31 - 1).astype(np.int32).reshape((SYMBOLS,) * ORDER)).ravel()
-
-
-def _score_batches(batches, model: np.ndarray):
-    for batch in batches:
-        for first, data, bounds in text_slices(batch.column(1)):
-            codes, lengths = _grams(data, bounds)
-            sums = np.concatenate([[0.0], np.cumsum(model[codes], dtype=np.float64)])
-            filled = lengths > 0
-            mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(lengths, 1)
-            values = pa.array(np.exp(-mean), mask=~filled)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(lengths)), values], names=["document", "perplexity"])
+    one, two, more = (
+        min(max(number - (number + 1) * ratio * seen[number] / seen[number - 1], 0.1), number - 0.1) for number in (1, 2, 3)
+    )
+    count = F.col("count")
+    discount = F.when(count == 0, 0.0).when(count == 1, one).when(count == 2, two).otherwise(more)
+    known = counts.select("run", "count", shorter.alias("shorter"), F.shiftrightunsigned("run", BITS).alias("before"), discount.alias("discount"))
+    before = known.groupBy("before").agg(F.sum("count").alias("total"), F.sum("discount").alias("spare"))
+    joined = known.join(before, "before").join(lower.select(F.col("run").alias("shorter"), F.col("chance").alias("rest")), "shorter")
+    own = (F.col("count") - F.col("discount") + F.col("spare") * F.col("rest")) / F.col("total")
+    return joined.select("run", F.when(F.col("total") > 0, own).otherwise(F.col("rest")).alias("chance"))
+
+
+def _score_batches(batches):
+    """Perplexity of each document; the chances of a part's runs come before its documents."""
+    runs, logs, ready = [], [], None
+    for _, rows in _by_part(batches):
+        if rows is None:
+            runs, logs, ready = [], [], None
+            continue
+        places = np.flatnonzero(rows.column(1).is_valid().to_numpy(zero_copy_only=False))
+        table = rows.take(pa.array(places))
+        runs.append(table.column(1).to_numpy())
+        logs.append(np.log(table.column(2).to_numpy()))
+        documents = rows.slice(len(places))
+        if not len(documents):
+            continue
+        if ready is None:
+            every = np.concatenate(runs)
+            order = np.argsort(every)
+            ready = every[order], np.concatenate(logs)[order]
+        for first, texts in _slices(documents.column(4).to_pylist()):
+            found, lengths = text_runs(texts)
+            sums = np.concatenate([[0.0], np.cumsum(ready[1][np.searchsorted(ready[0], found)])]) if len(found) else np.zeros(1)
+            ends = np.cumsum(lengths)
+            mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
+            values = pa.array(np.exp(-mean), mask=lengths == 0)
+            yield pa.RecordBatch.from_arrays([documents.column(3).slice(first, len(texts)), values], names=["document", "perplexity"])
+
+
+def text_perplexity(documents: DataFrame) -> DataFrame:
+    """Perplexity for each character of every whole text, under a model of the trusted ones.
+
+    ``documents`` has ``document`` (carried along), ``trusted`` and ``text``.  Returns
+    ``document`` and ``perplexity``, NULL for NULL and empty texts.
+    """
+    size = documents.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("document", "text"), F.lit(size // PART_CHARS + 1)).cast("int").alias("part")
+    dealt = documents.select(part, "trusted", "text").repartition("part").sortWithinPartitions("part")
+    counted = checkpoint(dealt.mapInArrow(_count_batches, "part int, run long, count long"))
+    table = checkpoint(chances(counted.groupBy("run").agg(F.sum("count").alias("count"))))
+    own = counted.select("part", "run").join(table, "run").select("part", "run", "chance")
+    rows = own.unionByName(documents.select(part, "document", "text"), allowMissingColumns=True)
+    kind = documents.schema["document"].dataType.simpleString()
+    return rows.repartition("part").sortWithinPartitions("part", F.col("run").isNull()).mapInArrow(
+        _score_batches, f"document {kind}, perplexity double"
+    )
 
 
 def judge_perplexity(
@@ -117,20 +189,20 @@ def judge_perplexity(
 
     The limit is a quantile over the language's trusted texts; a language without
     any, NULL included, gets the largest limit there is.  Returns one row per input
-    row: the id and language columns, ``perplexity`` (for each byte; NULL for NULL
+    row: the id and language columns, ``perplexity`` (for each character; NULL for NULL
     and empty texts, which are not kept), ``most`` and ``kept``.  Without a trusted
     text every text with content is kept.
     """
-    model = train_model(documents, trusted, id_column, text_column)
-    rows = documents.select(
-        F.struct(F.col(id_column).alias("id"), F.col(language_column).alias("language")).alias("document"), F.col(text_column).cast("string").alias("text")
+    rows = documents.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).cast("string").alias("text"))
+    known = trusted.select(F.col(id_column).alias("id"), F.lit(True).alias("known")).distinct()
+    marked = rows.join(known, "id", "left").withColumn("trusted", F.coalesce("known", F.lit(False)))
+    scored = checkpoint(text_perplexity(marked.select(F.struct("id", "language", "trusted").alias("document"), "trusted", "text")).select("document.*", "perplexity"))
+    limits = scored.where("trusted AND language IS NOT NULL").groupBy("language").agg(
+        (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("most")
     )
-    kind = rows.schema["document"].dataType.simpleString()
-    scored = rows.mapInArrow(lambda batches: _score_batches(batches, model), f"document {kind}, perplexity double").select("document.*", "perplexity")
-    known = scored.join(trusted.select(F.col(id_column).alias("id")).distinct(), "id").where("language IS NOT NULL")
-    limits = known.groupBy("language").agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("most"))
     largest = limits.agg(F.max("most")).first()[0]
-    return scored.join(limits, "language", "left").select(
+    # One row per language.
+    return scored.join(F.broadcast(limits), "language", "left").select(
         F.col("id").alias(id_column), F.col("language").alias(language_column), "perplexity",
         F.coalesce("most", F.lit(largest if largest is not None else float("inf"))).alias("most"),
     ).withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)))
