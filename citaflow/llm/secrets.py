@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citaflow.session import checkpoint
 from citaflow.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "value")
@@ -144,12 +145,19 @@ def value_spans(text: str, lowered: str, known: list[Span], ranks: dict[str, int
 def common_words(documents: DataFrame, text_column: str = "text") -> dict[str, int]:
     """Rank of the words that occur in most texts, from 1; ties go by spelling.
 
-    All texts count.  Only the first ``DICTIONARY_WORDS`` words leave the cluster.
+    All texts count.  Words are first put in bands of about equal spread, so that
+    little more than the first ``DICTIONARY_WORDS`` leave the cluster.
     """
     shortest, longest = WORD_LENGTHS
     words = F.explode(F.array_distinct(F.split(F.lower(F.col(text_column).cast("string")), r"[^\p{L}]+"))).alias("word")
     counts = documents.select(words).where(F.char_length("word").between(shortest, longest)).groupBy("word").count()
-    rows = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
+    counts = checkpoint(counts.withColumn("band", F.floor(16 * F.log2("count")).cast("int")))
+    lowest, found = 0, 0
+    for band, size in sorted(counts.groupBy("band").count().collect(), reverse=True):
+        lowest, found = band, found + size
+        if found >= DICTIONARY_WORDS:
+            break
+    rows = counts.where(F.col("band") >= lowest).orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     return {row.word: rank for rank, row in enumerate(rows, 1)}
 
 
