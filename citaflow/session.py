@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,18 +75,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextlib.contextmanager
+def _freed_shuffles(spark: SparkSession):
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the checkpoint folder and go on from there.
 
     The shuffle files behind it are deleted at once: whatever is lost later is
     read from the stored rows, so a job of many steps needs the disk of one.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    ensure_checkpoint_dir(df.sparkSession)
+    with _freed_shuffles(df.sparkSession):
         # The setting holds for frames that are made under it.
         return df.select("*").checkpoint()
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def checkpoint_columns(df: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but stored as Parquet: smaller for long tables of numbers, and read by column."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/columns-{uuid.uuid4().hex}"
+    with _freed_shuffles(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
