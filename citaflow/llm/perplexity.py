@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.quality_rules import trusted_documents
-from citaflow.session import checkpoint
+from citaflow.session import checkpoint, checkpoint_columns
 from citaflow.sources.tables import read_table
 
 ORDER = 4
@@ -163,23 +163,28 @@ def _score_batches(batches):
             yield pa.RecordBatch.from_arrays([documents.column(3).slice(first, len(texts)), values], names=["document", "perplexity"])
 
 
-def text_perplexity(documents: DataFrame) -> DataFrame:
+def text_perplexity(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Perplexity for each character of every whole text, under a model of the trusted ones.
 
-    ``documents`` has ``document`` (carried along), ``trusted`` and ``text``.  Returns
-    ``document`` and ``perplexity``, NULL for NULL and empty texts.
+    ``documents`` has ``id``, ``text`` and others, which are returned with
+    ``perplexity`` in place of ``text``: NULL for NULL and empty texts.  ``trusted`` has
+    the distinct ids of trusted texts.
     """
     size = documents.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    part = F.pmod(F.xxhash64("document", "text"), F.lit(size // PART_CHARS + 1)).cast("int").alias("part")
-    dealt = documents.select(part, "trusted", "text").repartition("part").sortWithinPartitions("part")
-    counted = checkpoint(dealt.mapInArrow(_count_batches, "part int, run long, count long"))
-    table = checkpoint(chances(counted.groupBy("run").agg(F.sum("count").alias("count"))))
-    own = counted.select("part", "run").join(table, "run").select("part", "run", "chance")
-    rows = own.unionByName(documents.select(part, "document", "text"), allowMissingColumns=True)
-    kind = documents.schema["document"].dataType.simpleString()
-    return rows.repartition("part").sortWithinPartitions("part", F.col("run").isNull()).mapInArrow(
-        _score_batches, f"document {kind}, perplexity double"
+    parts = size // PART_CHARS + 1
+    part = F.pmod(F.hash("id"), F.lit(parts)).alias("part")
+    # Texts dealt out by id meet the trusted ids without moving again.
+    dealt = documents.select("id", "text").repartition(parts, "id").join(trusted.withColumn("trusted", F.lit(True)).repartition(parts, "id"), "id", "left")
+    counted = checkpoint_columns(
+        dealt.select(part, F.coalesce("trusted", F.lit(False)), "text").mapInArrow(_count_batches, "part int, run long, count long")
     )
+    table = chances(counted.groupBy("run").agg(F.sum("count").alias("count")))
+    own = checkpoint_columns(counted.select("part", "run").join(table, "run").select("part", "run", "chance"))
+    document = F.struct(*(name for name in documents.columns if name != "text")).alias("document")
+    texts = documents.select(part, document, "text")
+    rows = own.unionByName(texts, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("run").isNull())
+    kind = texts.schema["document"].dataType.simpleString()
+    return rows.mapInArrow(_score_batches, f"document {kind}, perplexity double").select("document.*", "perplexity")
 
 
 def judge_perplexity(
@@ -194,10 +199,9 @@ def judge_perplexity(
     text every text with content is kept.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).cast("string").alias("text"))
-    known = trusted.select(F.col(id_column).alias("id"), F.lit(True).alias("known")).distinct()
-    marked = rows.join(known, "id", "left").withColumn("trusted", F.coalesce("known", F.lit(False)))
-    scored = checkpoint(text_perplexity(marked.select(F.struct("id", "language", "trusted").alias("document"), "trusted", "text")).select("document.*", "perplexity"))
-    limits = scored.where("trusted AND language IS NOT NULL").groupBy("language").agg(
+    known = trusted.select(F.col(id_column).alias("id")).distinct()
+    scored = checkpoint_columns(text_perplexity(rows, known))
+    limits = scored.where("language IS NOT NULL").join(known, "id").groupBy("language").agg(
         (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("most")
     )
     largest = limits.agg(F.max("most")).first()[0]
