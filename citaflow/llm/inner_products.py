@@ -24,8 +24,10 @@ BLOCK = 4096
 QUERY_BLOCK = 512
 #: Components of the first partial sum.
 HEAD = 16
-#: Components beyond this, scaled, are out of range: sums stay exact in 64 bits.
+#: Vectors with a larger component, scaled, don't take part in choosing the rotation.
 LARGEST = 2.0**24
+#: Scores beyond the range of a long count as its ends.
+_RANGE = np.iinfo(np.int64)
 
 _BLOCK_SCHEMA = "ids binary, vectors binary, longest double"
 
@@ -33,7 +35,7 @@ _BLOCK_SCHEMA = "ids binary, vectors binary, longest double"
 def _scaled_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Ids with scaled vectors and squared lengths, without vectors that take no part."""
     scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    valid = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x.cast("double") * SCALE) < LARGEST))
+    valid = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     return (
         table.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull()).where(valid)
@@ -59,7 +61,8 @@ def _gram_batches(batches, width: int):
 
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     """Right singular vectors of all vectors, from their summed outer products."""
-    sums = vectors.select("vector").mapInArrow(lambda batches: _gram_batches(batches, width), "place long, value double")
+    ordinary = vectors.where(F.forall("vector", lambda x: F.abs(x) < LARGEST)).select("vector")
+    sums = ordinary.mapInArrow(lambda batches: _gram_batches(batches, width), "place long, value double")
     gram = np.zeros(width * width)
     for row in sums.groupBy("place").agg(F.sum("value").alias("value")).collect():
         gram[row["place"]] = row["value"]
@@ -80,13 +83,13 @@ def _pack_batches(batches, width: int, size: int):
 
 def _packed(ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     longest = float(np.sqrt((rows * rows).sum(axis=1).max()))
-    columns = [[ids.tobytes()], [rows.astype(np.int32).tobytes()], [longest]]
+    columns = [[ids.tobytes()], [rows.tobytes()], [longest]]
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["ids", "vectors", "longest"])
 
 
 def _unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(vectors, np.int32).reshape(len(ids), -1).astype(np.float64)
+    return ids, np.frombuffer(vectors).reshape(len(ids), -1)
 
 
 def _best(query: tuple, candidates: tuple, beaten: np.ndarray, rotation: np.ndarray, k: int):
@@ -95,13 +98,12 @@ def _best(query: tuple, candidates: tuple, beaten: np.ndarray, rotation: np.ndar
     turned, others = queries @ rotation, vectors @ rotation
     rest = np.sqrt((turned[:, HEAD:] ** 2).sum(axis=1))[:, None] * np.sqrt((others[:, HEAD:] ** 2).sum(axis=1))
     bound = turned[:, :HEAD] @ others[:, :HEAD].T + rest
-    bound += 1e-6 * np.abs(bound) + 1  # rounding errors are far smaller
-    possible = (bound >= beaten[:, None]) & (query_ids[:, None] != ids)
+    # Rounding errors are far smaller than this share of the lengths; a bound that overflows rules nothing out.
+    bound += 1e-9 * np.sqrt((queries**2).sum(axis=1))[:, None] * np.sqrt((vectors**2).sum(axis=1)) + 1
+    possible = ~(bound < (beaten - 1e-9 * np.abs(beaten))[:, None]) & (query_ids[:, None] != ids)
     for place in np.flatnonzero(possible.any(axis=1)):
         left = np.flatnonzero(possible[place])
-        # Whole numbers below 2**53 add up exactly.
-        scores = (vectors[left] @ queries[place]).astype(np.int64) if _is_exact(vectors, queries) else (
-            vectors[left].astype(np.int64) @ queries[place].astype(np.int64))
+        scores = _exact_scores(vectors[left], queries[place])
         if len(left) > k:
             near = scores >= np.partition(scores, -k)[-k]
             left, scores = left[near], scores[near]
@@ -109,14 +111,25 @@ def _best(query: tuple, candidates: tuple, beaten: np.ndarray, rotation: np.ndar
         yield place, ids[left[order]], scores[order]
 
 
-def _is_exact(vectors: np.ndarray, queries: np.ndarray) -> bool:
-    return np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * vectors.shape[1] < 2**53
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, in the narrowest type that adds them up exactly."""
+    largest = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * vectors.shape[1]
+    if largest < 2**53:
+        return (vectors @ query).astype(np.int64)
+    if largest < 2**62:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    wide = [int(x) for x in query]
+    sums = (sum(int(x) * y for x, y in zip(row, wide, strict=True)) for row in vectors)
+    return np.array([min(max(total, _RANGE.min), _RANGE.max) for total in sums], dtype=np.int64)
 
 
 def _first_batches(batches, rotation: np.ndarray, k: int):
-    """Give each query of a block the k-th best score in the block of longest vectors."""
+    """Give each query of a block the k-th best score in the block of longest vectors.
+
+    ``needed`` is the length that a vector must have to reach the score of any query.
+    """
     for batch in batches:
-        beaten = []
+        beaten, needed = [], []
         for row in batch.to_pylist():
             query = _unpacked(row["ids"], row["vectors"])
             scores = np.full(len(query[0]), -np.inf)
@@ -124,15 +137,16 @@ def _first_batches(batches, rotation: np.ndarray, k: int):
                 if len(found) == k:
                     scores[place] = found[-1]
             beaten.append(scores.tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(beaten, pa.binary())], names=["ids", "vectors", "beaten"])
+            lengths = np.sqrt((query[1] ** 2).sum(axis=1))
+            needed.append(float(np.nan_to_num(((scores - 1) / np.maximum(lengths, 1)).min(), nan=-np.inf)) * (1 - 1e-6))
+        columns = [batch.column(0), batch.column(1), pa.array(beaten, pa.binary()), pa.array(needed, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["ids", "vectors", "beaten", "needed"])
 
 
 def _score_batches(batches, rotation: np.ndarray, k: int):
     for batch in batches:
         for row in batch.to_pylist():
             query, beaten = _unpacked(row["ids"], row["vectors"]), np.frombuffer(row["beaten"])
-            if (np.sqrt((query[1] ** 2).sum(axis=1)) * row["other_longest"] * (1 + 1e-9) + 1 < beaten).all():
-                continue
             found = list(_best(query, _unpacked(row["other_ids"], row["other_vectors"]), beaten, rotation, k))
             if found:
                 owners = np.repeat(query[0][[place for place, _, _ in found]], [len(ids) for _, ids, _ in found])
@@ -148,9 +162,8 @@ def top_inner_products(
     Components x count as floor(256 * x), so that scores are whole numbers.
     Queries are the rows where ``is_query`` holds; rows with the query's own id are
     no candidates.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
-    ties go to the smaller id.  A vector takes no part if it or its id is NULL, if a
-    component is NULL or not finite, or if one is 65,536 or more.  Shorter vectors
-    count as filled up with zeros.
+    ties go to the smaller id.  A vector takes no part if it or its id is NULL, or if a
+    component is NULL or not finite.  Shorter vectors count as filled up with zeros.
     """
     spark = table.sparkSession
     ensure_checkpoint_dir(spark)
@@ -170,9 +183,10 @@ def top_inner_products(
     queries = blocks(_scaled_vectors(wanted, id_column, vector_column), QUERY_BLOCK).select("ids", "vectors")
     longest = candidates.orderBy(F.desc("other_longest")).limit(1)
     aimed = queries.crossJoin(longest).mapInArrow(
-        lambda batches: _first_batches(batches, rotation, k), "ids binary, vectors binary, beaten binary"
+        lambda batches: _first_batches(batches, rotation, k), "ids binary, vectors binary, beaten binary, needed double"
     ).checkpoint()
-    scored = aimed.crossJoin(candidates).mapInArrow(
+    # Blocks whose longest vector is too short for every query never leave the join.
+    scored = aimed.join(candidates, F.col("other_longest") >= F.col("needed")).mapInArrow(
         lambda batches: _score_batches(batches, rotation, k), "query_id long, vec_id long, score long"
     )
     rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")

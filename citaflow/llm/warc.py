@@ -1,13 +1,15 @@
 """WARC archives as a Spark data source.
 
-Each record is a gzip member of its own whose header says how long the member
-is.  A reader unpacks a record's headers first and jumps to the next member
-without unpacking the payload if a pushed-down predicate rules the record out
-or no payload column is asked for.
+Each record that is written is a gzip member of its own whose header says how long
+the member is.  A reader unpacks a record's headers first and jumps to the next
+member without unpacking the payload if a pushed-down predicate rules the record out
+or no payload column is asked for.  Archives from elsewhere, packed or not, are read
+from start to end.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import posixpath
 import struct
@@ -15,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -83,31 +86,52 @@ def read_records(file: pa.NativeFile, wanted, with_payload: bool) -> Iterator[tu
         packed = file.read(FIRST_READ)
         unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
         data = unpacker.decompress(packed, 4096)
-        read = len(packed)
 
         def more(limit: int) -> bytes:
-            nonlocal read
-            rest = unpacker.unconsumed_tail
-            if not rest:
-                rest = file.read(FIRST_READ * 8)
-                read += len(rest)
-            return unpacker.decompress(rest, limit)
+            rest = unpacker.unconsumed_tail or file.read(FIRST_READ * 8)
+            found = unpacker.decompress(rest, limit)
+            if not found and not rest and not unpacker.eof:
+                raise EOFError("the archive ends inside a record")
+            return found
 
         while b"\r\n\r\n" not in data:
+            if unpacker.eof:
+                raise ValueError("a record has no headers")
             data += more(4096)
         head, _, data = data.partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        known = packed[3] & 4 and packed[12:14] == b"sl"
         asked = wanted(headers)
-        if not known or (asked and with_payload):
+        if asked and with_payload:
             parts = [data]
             while not unpacker.eof:
                 parts.append(more(1 << 20))
             data = b"".join(parts)[: int(headers["Content-Length"])]
-        length = struct.unpack_from("<I", packed, 16)[0] if known else read - len(unpacker.unused_data)
         if asked:
             yield headers, data.partition(b"\r\n\r\n")[2] if with_payload and data else None
-        position += length
+        position += struct.unpack_from("<I", packed, 16)[0]
+        if position > size:
+            raise EOFError("the archive ends inside a record")
+
+
+def read_plain_records(file: BinaryIO, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """As :func:`read_records`, for the unpacked text of any archive; the payload of HTTP messages is their body."""
+    names = {name.lower(): name for name in (*HEADERS.values(), "Content-Length", "Content-Type")}
+    while line := file.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError("a record does not begin with its version")
+        headers = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[names.get(name.strip().lower(), name.strip())] = value.strip()
+        length = int(headers.get("Content-Length", 0))
+        block = file.read(length)
+        if not line or len(block) < length:
+            raise EOFError("the archive ends inside a record")
+        if wanted(headers):
+            is_message = headers.get("Content-Type", "").startswith("application/http")
+            yield headers, (block.partition(b"\r\n\r\n")[2] if is_message else block) if block else None
 
 
 class WarcFile(InputPartition):
@@ -132,9 +156,23 @@ class WarcReader(DataSourceReader):
 
     def partitions(self):
         store, folder = _open_folder(self.path)
-        with store.open_input_stream(posixpath.join(folder, FILE_LIST)) as names:
+        listed = posixpath.join(folder, FILE_LIST)
+        if store.get_file_info(listed).type == fs.FileType.NotFound:
+            found = (one.base_name for one in store.get_file_info(fs.FileSelector(folder)))
+            return [WarcFile(name) for name in sorted(found) if name.endswith((".warc", ".warc.gz"))]
+        with store.open_input_stream(listed) as names:
             return [WarcFile(name) for name in json.loads(names.read())]
 
+    def _records(self, store: fs.FileSystem, path: str, wanted):
+        with store.open_input_file(path) as file:
+            head = file.read(14)
+            if head[:2] == b"\x1f\x8b" and head[3] & 4 and head[12:] == b"sl":
+                yield from read_records(file, wanted, "payload" in self.columns)
+                return
+        packing = "gzip" if head[:2] == b"\x1f\x8b" else None
+        with store.open_input_stream(path, compression=packing) as stream:
+            yield from read_plain_records(io.BufferedReader(stream, 1 << 20), wanted)
+
     def read(self, partition):
         if partition is None or partition.value is None:
             return
@@ -145,22 +183,21 @@ class WarcReader(DataSourceReader):
         def wanted(headers):
             return all(headers.get(name) in values for name, values in self.accepted.items())
 
-        with store.open_input_file(posixpath.join(folder, partition.value)) as file:
-            rows, size = [], 0
-            for headers, payload in read_records(file, wanted, "payload" in self.columns):
-                row = {name: headers.get(HEADERS.get(name)) for name in self.columns}
-                if "payload_bytes" in row:
-                    row["payload_bytes"] = int(row["payload_bytes"] or 0)
-                if row.get("payload_digest"):
-                    row["payload_digest"] = row["payload_digest"].partition(":")[2]
-                if "payload" in row:
-                    row["payload"] = payload
-                rows.append(row)
-                size += len(payload or b"") + 500
-                if size > 4 << 20:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows, size = [], 0
+        for headers, payload in self._records(store, posixpath.join(folder, partition.value), wanted):
+            row = {name: headers.get(HEADERS.get(name)) for name in self.columns}
+            if "payload_bytes" in row:
+                row["payload_bytes"] = int(row["payload_bytes"] or len(payload or b""))
+            if row.get("payload_digest"):
+                row["payload_digest"] = row["payload_digest"].removeprefix("sha256:")
+            if "payload" in row:
+                row["payload"] = payload
+            rows.append(row)
+            size += len(payload or b"") + 500
+            if size > 4 << 20:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 class Written(WriterCommitMessage):
@@ -250,7 +287,7 @@ def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: st
     """One record per page: the first of equal payloads as a response, later ones as revisits to it.
 
     Payloads under 100 bytes are always responses.  NULL html is an empty payload.
-    Rows that share an id and a payload are all responses.
+    Rows that share an id and a payload are all responses, and so are those without id.
     """
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
     hashed = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("target_uri"), payload.alias("payload")).select(
@@ -279,7 +316,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     response = F.col("record_type") == "response"
     page = r"<urn:page:(-?\d+)>"
     return records.select(
-        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
         F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(response, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type",
         F.when(~response, F.regexp_extract("refers_to", page, 1).cast("long")).alias("refers_to"),

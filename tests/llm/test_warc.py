@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from citaflow.llm.warc import archive_records, page_archive, register_warc
@@ -9,7 +10,7 @@ from citaflow.llm.warc import archive_records, page_archive, register_warc
 
 def _pages():
     texts = ["<p>" + "é" * 60, "<p>" + "é" * 60, "short", "short", None, "", "WARC/1.1\r\n\r\n" * 9000, "<b>" * 50_000, "<p>" + "é" * 60]
-    return [(key * 3, f"http://a.net/{key}\r\nX: y" if key else None, text, "x") for key, text in enumerate(texts)]
+    return [(key * 3, f"http://a.net/{key}\r\nX: y" if key else None, text, "x") for key, text in enumerate(texts)] + [(None, None, "without id", "x")]
 
 
 def _expected(rows):
@@ -52,3 +53,43 @@ def test_archives_are_plain_gzip(spark, tmp_path):
     with gzip.open(tmp_path / "out" / name) as file:
         data = file.read()
     assert data.startswith(b"WARC/1.1\r\n") and data.count(b"\r\nWARC-Record-ID: ") == len(_pages())
+
+
+def _foreign(records):
+    """Records as other tools write them: names in other case, no length of the payload."""
+    texts = []
+    for kind, content, block in records:
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{len(texts)}>\r\nwarc-payload-digest:sha1:ABC\r\nContent-Type: {content}\r\nContent-Length: {len(block)}"
+        texts.append(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    return texts
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    register_warc(spark)
+    message = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>body\r\n\r\nmore"
+    texts = _foreign([("warcinfo", "application/warc-fields", b"software: x"), ("response", "application/http; msgtype=response", message), ("revisit", "application/http", b"")])
+    (tmp_path / "a.warc").write_bytes(b"".join(texts))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, texts)))
+    (tmp_path / "c.warc.gz").write_bytes(gzip.compress(b"".join(texts)))
+    (tmp_path / "notes.txt").write_text("no archive")
+    rows = spark.read.format("warc").load(str(tmp_path)).select("record_type", "payload", "payload_bytes", "payload_digest").collect()
+    one = [("warcinfo", b"software: x", 11, "sha1:ABC"), ("response", b"<p>body\r\n\r\nmore", 15, "sha1:ABC"), ("revisit", None, 0, "sha1:ABC")]
+    assert sorted((row[0], row[1] and bytes(row[1]), *row[2:]) for row in rows) == sorted(one * 3)
+
+
+@pytest.mark.parametrize("own", [True, False])
+def test_a_cut_off_archive_is_an_error(spark, tmp_path, own):
+    register_warc(spark)
+    if own:
+        pages = spark.createDataFrame([(1, None, os.urandom(40_000).hex())], "page_id long, url string, html string")
+        archive_records(pages).coalesce(1).write.format("warc").mode("append").save(str(tmp_path))
+        (path,) = tmp_path.glob("*.gz")
+    else:
+        path = tmp_path / "a.warc"
+        path.write_bytes(_foreign([("response", "text/html", b"x" * 500)])[0])
+    data = path.read_bytes()
+    for length in (len(data) // 2, 60):
+        path.write_bytes(data[:length])
+        for columns in ("record_id string", "record_id string, payload binary"):
+            with pytest.raises(Exception, match="ends inside a record"):
+                spark.read.format("warc").schema(columns).load(str(tmp_path)).collect()
