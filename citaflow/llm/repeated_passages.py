@@ -1,13 +1,12 @@
 """Remove passages of 50 words that also occur in an earlier document.
 
 1. Every window of 50 words is represented by its six-word phrase of smallest
-   hash, so equal windows choose equal phrases.  Phrases chosen in more than one
-   document may stand for a recurring passage.  Only their hashes are counted.
-2. Documents are dealt into shards, and each shard is told which of its phrases
-   recur.  It compiles them into Aho-Corasick automata, one for every few
-   megabytes of its texts, and streams these texts through to find every
-   occurrence.  So automata stay small, and every document is read by one of
-   them, however large the corpus is.
+   hash, so equal windows choose equal phrases.  A phrase chosen in more than one
+   document is confirmed: it may stand for a recurring passage.
+2. Documents are dealt into shards.  Each shard gets the confirmed phrases of its
+   documents, compiles them into an Aho-Corasick automaton and streams the documents
+   through it to locate every occurrence.  So automata stay small, and every document
+   is read by one of them, however large the corpus is.
 3. The windows behind the occurrences are compared exactly.  Neighbouring windows
    with the same phrase form a stretch; stretches that recur as a whole settle
    all their windows at once, and only distinct stretches are taken apart.
@@ -32,7 +31,9 @@ from citaflow.sources.tables import read_table
 WIDTH = 50
 PHRASE = 6
 #: Documents that share an automaton, about.
-SHARD_ROWS = 4000
+SHARD_ROWS = 2000
+#: Tasks over which the documents that share a passage are spread.
+SALTS = 16
 
 
 class Text(NamedTuple):
@@ -62,27 +63,22 @@ def _chosen(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrase_batches(batches):
+    """Each phrase that stands for a window of a document, as hash and as words joined by one space."""
     for batch in batches:
         for texts in _long_texts(batch.column(1)):
-            found = []
+            rows, found, phrases = [], [], []
             for text in texts:
-                phrases, chosen = _chosen(text.hashes)
-                found.append(np.unique(phrases[chosen]))
-            rows = np.repeat([text.row for text in texts], [len(own) for own in found]).astype(np.int64)
-            phrases = np.concatenate([np.zeros(0, np.int64), *found])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(phrases)], names=["id", "phrase"])
-
-
-def _recurring_phrases(texts: list[Text], recurring: np.ndarray) -> set[bytes]:
-    """Phrases that stand for a window of these texts and whose hashes recur."""
-    found = set()
-    for text in texts:
-        phrases, chosen = _chosen(text.hashes)
-        places = np.unique(chosen)
-        places = places[_among(phrases[places], recurring)]
-        bounds = zip(text.starts[places], text.ends[places + PHRASE - 1], strict=True)
-        found.update(b" ".join(text.data[begin:end].tobytes().split()) for begin, end in bounds)
-    return found
+                hashes, chosen = _chosen(text.hashes)
+                own, firsts = np.unique(hashes[chosen], return_index=True)
+                places = chosen[firsts]
+                bounds = zip(text.starts[places].tolist(), text.ends[places + PHRASE - 1].tolist(), strict=True)
+                phrases += [b" ".join(text.data[begin:end].tobytes().split()) for begin, end in bounds]
+                rows += [text.row] * len(own)
+                found.append(own)
+            hashes = np.concatenate([np.zeros(0, np.int64), *found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes), pa.array(phrases, pa.binary())], names=["id", "code", "phrase"]
+            )
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -125,56 +121,61 @@ def _stretches(text: Text, automaton: ahocorasick.Automaton) -> Iterator[tuple[i
 
 
 def _stretch_batches(batches):
-    """Locate phrases in each shard's documents; recurring hashes come before the documents."""
-    shard, recurring = None, np.zeros(0, np.int64)
+    """Locate each shard's phrases in its documents; the phrases come before the documents."""
+    shard, phrases, automaton = None, set(), None
     for batch in batches:
         shards = batch.column(0).to_numpy()
         bounds = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
         for begin, end in pairwise(bounds if len(shards) else []):
             part = batch.slice(begin, end - begin)
             if shards[begin] != shard:
-                shard, recurring = shards[begin], np.zeros(0, np.int64)
-            if len(more := part.column(1).drop_null()):
-                recurring = np.union1d(recurring, more.to_numpy())
-            for texts in _long_texts(part.column(3)):
-                phrases = _recurring_phrases(texts, recurring)
-                if not phrases:
-                    continue
-                automaton = _automaton(phrases)
+                shard, phrases, automaton = shards[begin], set(), None
+            phrases.update(part.column(1).drop_null().to_pylist())
+            documents = part.filter(part.column(2).is_valid())
+            if not phrases or not len(documents):
+                continue
+            automaton = automaton or _automaton(phrases)
+            for texts in _long_texts(documents.column(3)):
                 found = [(text.row, *stretch) for text in texts for stretch in _stretches(text, automaton)]
-                rows, stretches, starts, members = zip(*found, strict=True)
+                rows, stretches, starts, members = zip(*found, strict=True) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(2).take(pa.array(rows, pa.int64())), pa.array(stretches, pa.int64()), pa.array(starts, pa.int32()),
+                    [documents.column(2).take(pa.array(rows, pa.int64())), pa.array(stretches, pa.int64()), pa.array(starts, pa.int32()),
                      pa.array(members, pa.list_(pa.int64()))], names=["id", "stretch", "start", "members"],
                 )
 
 
+def _with_owner(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with ``owner``, the smallest id that has their key, or NULL when no other id has it.
+
+    A key that very many documents share is spread over ``SALTS`` tasks.
+    """
+    shared = rows.groupBy(key).agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select(
+        key, "owner", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    )
+    return rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(shared, [key, "salt"], "left").drop("salt")
+
+
 def _repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of window starts, by document, whose words occur in a document with a smaller id."""
     shards = texts.count() // SHARD_ROWS + 1
-    dealt = texts.where("id IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, phrase long")
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    dealt = texts.where("id IS NOT NULL").select(shard.alias("shard"), F.lit(None).cast("binary").alias("phrase"), "id", "text")
+    chosen = texts.where("id IS NOT NULL").mapInArrow(_phrase_batches, "id long, code long, phrase binary")
     # A phrase keeps one number for each shard that chose it, however many documents did.
-    recurring = chosen.groupBy("phrase").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"),
-        F.collect_set(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).alias("shards"),
+    confirmed = chosen.groupBy("code").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("phrase").alias("phrase"), F.collect_set(shard).alias("shards")
     ).where("low < high")
-    phrases = recurring.select(
-        F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text")
-    )
-    rows = phrases.unionByName(dealt.select("shard", F.lit(None).cast("long").alias("phrase"), "id", "text"))
+    phrases = confirmed.select(F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text"))
     stretches = checkpoint(
-        rows.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
+        phrases.unionByName(dealt).repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
         .mapInArrow(_stretch_batches, "id long, stretch long, start int, members array<long>")
     )
-    firsts = stretches.groupBy("stretch").agg(F.min("id").alias("first"))
-    owned = stretches.join(firsts, "stretch")
-    whole = owned.where("id > first").select("id", "start", F.size("members").alias("count"))
-    single = owned.where("id = first").select("id", F.col("start").alias("from"), F.posexplode("members").alias("place", "member")).select(
+    owned = _with_owner(stretches, "stretch")
+    whole = owned.where("id > owner").select("id", "start", F.size("members").alias("count"))
+    single = owned.where("owner IS NULL OR id = owner").select("id", F.col("start").alias("from"), F.posexplode("members").alias("place", "member")).select(
         "id", (F.col("from") + F.col("place")).alias("start"), "member"
     )
-    shared = single.groupBy("member").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    parts = single.join(shared, "member").where("id > owner").select("id", "start", F.lit(1).alias("count"))
+    parts = _with_owner(single, "member").where("id > owner").select("id", "start", F.lit(1).alias("count"))
     return whole.unionByName(parts)
 
 
