@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,18 +93,21 @@ def _added(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_batches(batches):
-    """Every run of a part, with its number in trusted texts."""
-    known = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    """Every run of a part, with its number in trusted texts; the trusted ids come before the documents."""
+    known, trusted = (np.zeros(0, np.int64), np.zeros(0, np.int64)), set()
     for part, rows in _by_part(batches):
         if rows is None:
             runs, counts = known
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), part), pa.int32()), pa.array(runs), pa.array(counts)], names=["part", "run", "count"])
-            known = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            known, trusted = (np.zeros(0, np.int64), np.zeros(0, np.int64)), set()
             continue
-        trusted = rows.column(1).to_numpy(zero_copy_only=False)
-        for first, texts in _slices(rows.column(2).to_pylist()):
+        is_document = rows.column(1)
+        trusted.update(rows.filter(pc.invert(is_document)).column(2).to_pylist())
+        documents = rows.filter(is_document)
+        marks = np.array([number in trusted for number in documents.column(2).to_pylist()], dtype=bool)
+        for first, texts in _slices(documents.column(3).to_pylist()):
             runs, lengths = text_runs(texts)
-            good = np.repeat(trusted[first : first + len(texts)], lengths)
+            good = np.repeat(marks[first : first + len(texts)], lengths)
             for chosen, weight in ((good, 1), (~good, 0)):
                 found, counts = np.unique(runs[chosen], return_counts=True)
                 known = _added(np.concatenate([known[0], found]), np.concatenate([known[1], counts * weight]))
@@ -171,13 +175,11 @@ def text_perplexity(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     the distinct ids of trusted texts.
     """
     size = documents.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    parts = size // PART_CHARS + 1
-    part = F.pmod(F.hash("id"), F.lit(parts)).alias("part")
-    # Texts dealt out by id meet the trusted ids without moving again.
-    dealt = documents.select("id", "text").repartition(parts, "id").join(trusted.withColumn("trusted", F.lit(True)).repartition(parts, "id"), "id", "left")
-    counted = checkpoint_columns(
-        dealt.select(part, F.coalesce("trusted", F.lit(False)), "text").mapInArrow(_count_batches, "part int, run long, count long")
-    )
+    part = F.pmod(F.xxhash64("id"), F.lit(size // PART_CHARS + 1)).cast("int").alias("part")
+    # The trusted ids travel with the texts, which a join would move once more.
+    ids = trusted.where("id IS NOT NULL").select(part, F.lit(False).alias("is_document"), "id", F.lit(None).cast("string").alias("text"))
+    dealt = ids.union(documents.select(part, F.lit(True), "id", "text")).repartition("part").sortWithinPartitions("part", "is_document")
+    counted = checkpoint_columns(dealt.mapInArrow(_count_batches, "part int, run long, count long"))
     table = chances(counted.groupBy("run").agg(F.sum("count").alias("count")))
     own = checkpoint_columns(counted.select("part", "run").join(table, "run").select("part", "run", "chance"))
     document = F.struct(*(name for name in documents.columns if name != "text")).alias("document")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.word_hashes import find_words, mix, text_slices, windows
-from citaflow.session import checkpoint
+from citaflow.session import checkpoint, checkpoint_columns
 from citaflow.sources.tables import read_table
 
 WIDTH = 50
@@ -166,11 +166,11 @@ def _repeated_windows(texts: DataFrame) -> DataFrame:
         F.min("id").alias("low"), F.max("id").alias("high"), F.min("phrase").alias("phrase"), F.collect_set(shard).alias("shards")
     ).where("low < high")
     phrases = confirmed.select(F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text"))
-    stretches = checkpoint(
+    stretches = checkpoint_columns(
         phrases.unionByName(dealt).repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
         .mapInArrow(_stretch_batches, "id long, stretch long, start int, members array<long>")
     )
-    owned = _with_owner(stretches, "stretch")
+    owned = checkpoint_columns(_with_owner(stretches, "stretch"))
     whole = owned.where("id > owner").select("id", "start", F.size("members").alias("count"))
     single = owned.where("owner IS NULL OR id = owner").select("id", F.col("start").alias("from"), F.posexplode("members").alias("place", "member")).select(
         "id", (F.col("from") + F.col("place")).alias("start"), "member"
