@@ -288,10 +288,12 @@ def export_users_by_year(users: DataFrame, path: str) -> None:
     """Write accounts partitioned by request year, replacing only the years present.
 
     Dynamic partition overwrite leaves the folders of other years as they
-    were; accounts without a request time go to the NULL partition.
+    were; accounts without a request time go to the NULL partition.  Rows are
+    brought together by year first, and adaptive execution splits the large
+    years, so a year gets files of a useful size instead of one from every task.
     """
     (
-        with_request_year(users).write.mode("overwrite")
+        with_request_year(users).hint("rebalance", "request_year").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("request_year")
         .parquet(path)
