@@ -93,12 +93,11 @@ def _linked_batches(batches, percent: int):
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["one", "other"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _close_pairs(ids, roots, sketches, left, right, band, least):
-    """Pairs of one bucket, from different components, whose sketches agree enough."""
-    for row in np.flatnonzero(left):
-        others = np.flatnonzero(right & (roots != roots[row]))
-        # Within one block, and for members that are in both sides, take each pair once.
-        others = others[(ids[others] > ids[row]) | ~left[others]]
+def _close_pairs(ids, roots, sketches, guests, strays, band, least):
+    """Pairs of a guest and a host, from different components, whose sketches agree enough."""
+    for row in np.flatnonzero(guests):
+        # Two strays are each other's guest and host; take them once.
+        others = np.flatnonzero(~guests & (roots != roots[row]) & (~strays | (ids > ids[row])))
         if not len(others):
             continue
         agree = sketches[others] == sketches[row]
@@ -117,7 +116,7 @@ def _compare_members(batches, least: int):
         if not table:
             return
         table = pa.Table.from_batches(table).combine_chunks()
-        keys = table.select(["bucket", "left_block", "right_block"])
+        keys = table.select(["bucket", "host_block", "guest_block"])
         parts = np.stack([keys.column(place).to_numpy() for place in range(3)], axis=1)
         cuts = np.flatnonzero((parts[1:] != parts[:-1]).any(axis=1)) + 1
         cuts = [0, *cuts.tolist(), len(parts)]
@@ -125,14 +124,14 @@ def _compare_members(batches, least: int):
             rest = table.slice(cuts[-2]).to_batches()[0]
             cuts = cuts[:-1]
         ids, roots = table["id"].to_numpy(), table["root"].to_numpy()
-        blocks, bands = table["block"].to_numpy(), table["band"].to_numpy()
+        guests, strays = (table[name].to_numpy() for name in ("guest", "stray"))
+        bands = table["band"].to_numpy()
         found = []
         for first, last in zip(cuts[:-1], cuts[1:], strict=True):
             packed = b"".join(table["sketch"].slice(first, last - first).to_pylist())
-            own = blocks[first:last]
             found.extend(_close_pairs(
                 ids[first:last], roots[first:last], np.frombuffer(packed, np.uint8).reshape(-1, COORDINATES),
-                own == parts[first, 1], own == parts[first, 2], int(bands[first]), least,
+                guests[first:last], strays[first:last], int(bands[first]), least,
             ))
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["one", "other"])
@@ -151,27 +150,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unconnected_pairs(members: DataFrame, variants: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a bucket that no link connects so far and whose sketches are close."""
+    """Pairs within a bucket that no link connects so far and whose sketches are close.
+
+    Members outside a bucket's largest component are its strays.  Only they look
+    for partners: blocks of them, as guests, meet blocks of all members.  So a
+    bucket of copies with a few strays takes time in proportion to its size.
+    """
     limit = percent / 100
     least = int(COORDINATES * limit - SLACK * (COORDINATES * limit * (1 - limit)) ** 0.5)
     rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = (
-        rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-        .where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    )
-    blocked = (
-        rooted.join(split, "bucket").join(variants.select("id", "sketch"), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        # Block b meets every block: as the left one those after it, as the right one those before.
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "bucket", F.least("block", "met").alias("left_block"), F.greatest("block", "met").alias("right_block"),
-            "block", "band", "id", "root", "sketch",
+        rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+        .groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"))
+        .where("size > largest.size").select(
+            "bucket", F.col("largest.root").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("host_blocks"),
+            F.ceil((F.col("size") - F.col("largest.size")) / BLOCK).cast("int").alias("guest_blocks"),
         )
     )
-    part = ["bucket", "left_block", "right_block"]
+    placed = rooted.join(split, "bucket").join(variants.select("id", "sketch"), "id").withColumn("stray", F.col("root") != F.col("main"))
+
+    def meeting(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        block = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int")
+        return rows.withColumn(f"{own}_block", block).withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        ).select("bucket", "host_block", "guest_block", F.lit(own == "guest").alias("guest"), "stray", "band", "id", "root", "sketch")
+
+    part = ["bucket", "host_block", "guest_block"]
     return (
-        blocked.repartition(*part).sortWithinPartitions(*part)
+        meeting(placed, "host", "guest").unionByName(meeting(placed.where("stray"), "guest", "host"))
+        .repartition(*part).sortWithinPartitions(*part)
         .mapInArrow(lambda batches: _compare_members(batches, least), "one long, other long").distinct()
     )
 
@@ -223,12 +231,14 @@ def near_duplicates(
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents without their near duplicates: the smallest id of each group stays.
 
-    Columns are as given.  Of rows with the same id one stays; rows without an
-    id stay as they are.
+    Columns are as given.  Of rows with the same id the first by its columns, in
+    their order, stays; rows without an id stay as they are.
     """
     kept = near_duplicates(documents, id_column, text_column).where("kept").select(id_column).distinct()
-    named = documents.where(F.col(id_column).isNotNull()).join(kept, id_column, "left_semi").dropDuplicates([id_column])
-    return named.select(documents.columns).unionByName(documents.where(F.col(id_column).isNull()))
+    named = documents.where(F.col(id_column).isNotNull()).join(kept, id_column, "left_semi")
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
+    first = named.groupBy(F.col(id_column).alias("id")).agg(F.min(row).alias("row")).select("row.*")
+    return first.unionByName(documents.where(F.col(id_column).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

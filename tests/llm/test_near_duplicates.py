@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from citaflow.operators.components import connected_components
-from citaflow.llm.near_duplicates import keep_one_of_each, near_duplicates
+from citaflow.llm.near_duplicates import COORDINATES, _unconnected_pairs, keep_one_of_each, near_duplicates
 from citaflow.llm.sketches import EMPTY, sketch_sets
 from tests.llm.brute_force import shingles, similar_groups
 
@@ -74,3 +74,20 @@ def test_components_of_chains_and_stars(spark):
     star = [(7, place) for place in range(500, 700)] + [(7, 7), (None, 3)]
     roots = {row.node: row.root for row in connected_components(spark.createDataFrame(chain + star, "a long, b long")).collect()}
     assert roots == {**{place: 100 for place in range(101, 161)}, **{place: 7 for place in range(500, 700)}}
+
+
+def test_large_bucket_with_one_stranger_takes_linear_work(spark):
+    """All members of one bucket are linked but one, which then meets each of them once."""
+    count = 100_000
+    variants = spark.range(count).selectExpr("id", f"cast(repeat('s', {COORDINATES}) AS binary) AS sketch")
+    members = spark.range(count).selectExpr("id", "0 AS band", "7L AS bucket", "0L AS first")
+    roots = spark.range(1, count - 1).selectExpr("id AS node", "0L AS root")
+    pairs = _unconnected_pairs(members, variants, roots, 80)
+    assert pairs.selectExpr("count(*)", "min(greatest(one, other))", "count(DISTINCT least(one, other))").first()[:] == (count - 1, count - 1, count - 1)
+
+
+def test_of_equal_ids_the_first_by_columns_stays(spark):
+    rows = [(1, "a b c d e f", "y"), (1, "a b c d e f", "x"), (1, "a b c d e f", "z")]
+    for order in (rows, rows[::-1]):
+        documents = spark.createDataFrame(order, "doc_id long, text string, source string").repartition(3)
+        assert [row.source for row in keep_one_of_each(documents).collect()] == ["x"]
