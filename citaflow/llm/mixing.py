@@ -112,4 +112,5 @@ def training_order(documents: DataFrame, source_column: str = "source", text_col
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of every document in the mix of all sources, in order of its first use."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), ["doc_id"])
-    return mixed.orderBy("position").select("document.doc_id", "size", "source_size", "target", "taken", "copies", "position")
+    # Documents that the mix leaves out share a NULL position; the hash spreads them over tasks.
+    return mixed.orderBy("position", F.xxhash64("document")).select("document.doc_id", "size", "source_size", "target", "taken", "copies", "position")
