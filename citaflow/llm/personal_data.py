@@ -1,13 +1,16 @@
 """Find and mask email addresses, IP addresses, card numbers and phone numbers.
 
-Patterns find the regular cases.  A character-level tagger, trained on what the
-patterns find in a sample, adds those that they miss, such as numbers that run
-into each other.  Every kind contains a digit or an ``@``, so the tagger reads
-overlapping windows around these characters and no others.
+Patterns find the regular cases.  A character-level tagger adds those that they
+miss: national phone numbers, addresses that are spelled out, numbers that run into
+each other.  It is trained on what the patterns find in a sample, and on made-up
+finds in other forms, planted in texts of the same sample.  Every kind contains
+a digit, an ``@`` or a spelled-out sign, so the tagger reads overlapping windows
+around these and no others.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.span_tagger import WINDOW, Tagger, best_tags, character_classes, train_tagger
+from citaflow.llm.varied_forms import FORMS, OTHER_FORMS, fill_form
 from citaflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Windows that the tagger is trained on, at most: with a find of each kind, and without any find.
 FIND_WINDOWS = 200
 OTHER_WINDOWS = 700
+#: Made-up finds of each kind, and made-up other numbers, that the tagger is trained on too.
+PLANTED = 600
 #: Characters read before and after a digit or an @.
 MARGIN = 24
 STEP = WINDOW // 2
@@ -36,8 +42,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNAL = re.compile(r"[0-9@]+")
-#: Numbers in groups, which may be phone numbers that the patterns miss.
-_GROUPED = re.compile(r"[0-9]++(?:[\x20().-]++[0-9]++)+")
+#: Signs that are spelled out; the parts are a quick test for them.
+_SPELLED = re.compile(r"[0-9@]+|\b(?:dot|DOT)\b|[(\[](?:at|AT)[)\]]")
+_SPELLED_PARTS = ("dot", "DOT", "at)", "at]", "AT)", "AT]")
+#: Numbers in groups, which may be finds that the patterns miss.
+_GROUPED = re.compile(r"[0-9]++(?:[\x20()\[\]./_-]++[0-9]++)+")
+#: Groups of a phone number; only the first may be a single digit, which is then 0 or 1.
+_GROUPS = re.compile(r"(?:\+[0-9]|\+?\(?(?:[01]|[0-9]{2,}))(?:[^0-9]+[0-9]{2,})+")
+
+_DOT = r"(?:\.|\s?[(\[](?:dot|\.)[)\]]\s?|\sdot\s)"
+_AT = r"(?:\s?@\s?|\s?[(\[]at[)\]]\s?|\sat\s)"
+#: An address whose signs may be spelled out; sets the ends of those that the tagger points at.
+_ADDRESS = re.compile(rf"[a-z0-9_%+-]+(?:{_DOT}[a-z0-9_%+-]+)*{_AT}[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+", re.I | re.A)
 
 
 class Span(NamedTuple):
@@ -57,6 +73,10 @@ def _is_ip(text: str) -> bool:
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_spaced_ip(text: str) -> bool:
+    return _is_ip(".".join(re.findall("[0-9]+", text)))
+
+
 def _is_card(text: str) -> bool:
     digits = _digits(text)
     doubled = [digit * 2 - 9 * (digit > 4) for digit in digits[-2::-2]]
@@ -95,9 +115,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _windows(text: str) -> Iterator[int]:
-    """Starts of overlapping windows around all digits and @ signs."""
+    """Starts of overlapping windows around all digits, @ signs and spelled-out signs."""
     covered = 0
-    for match in _SIGNAL.finditer(text):
+    signals = _SPELLED if any(part in text for part in _SPELLED_PARTS) else _SIGNAL
+    for match in signals.finditer(text):
         start = max(match.start() - MARGIN, covered - STEP, 0)
         while covered < match.end() + MARGIN and start < len(text):
             yield start
@@ -105,11 +126,12 @@ def _windows(text: str) -> Iterator[int]:
             start += STEP
 
 
-def _has_doubtful_number(text: str, spans: list[Span]) -> bool:
-    """Whether the text has a number outside the spans that may be a phone number."""
+def _is_doubtful(text: str, spans: list[Span]) -> bool:
+    """Whether the text has a number or an address outside the spans that may be a find."""
+    numbers = (match for match in _GROUPED.finditer(text) if _is_phone(match[0]) or _is_card(match[0]) or _is_spaced_ip(match[0]))
     return any(
-        _is_phone(match[0]) and not any(span.start < match.end() and match.start() < span.end for span in spans)
-        for match in _GROUPED.finditer(text)
+        not any(span.start < match.end() and match.start() < span.end for span in spans)
+        for match in (*numbers, *_ADDRESS.finditer(text))
     )
 
 
@@ -131,8 +153,8 @@ def _labelled_batches(batches):
     """One task's training examples: the first by hash for each place in a kind's quota.
 
     A hash of the window's text gives its place and rank, so the choice depends on
-    neither the order of the texts nor how often one repeats.  Windows with a
-    doubtful number come last, and never teach that there is no find.
+    neither the order of the texts nor how often one repeats.  Doubtful windows
+    come last, and never teach that there is no find.
     """
     chosen: dict[tuple[int, int], tuple[bool, int, str, list[int]]] = {}
     for batch in batches:
@@ -145,7 +167,7 @@ def _labelled_batches(batches):
                     best = chosen.get((kind, slot))
                     if best and best[:2] < (False, rank):
                         continue
-                    doubtful = _has_doubtful_number(window, spans) if doubtful is None else doubtful
+                    doubtful = _is_doubtful(window, spans) if doubtful is None else doubtful
                     example = (doubtful, rank, window, [value for span in spans for value in span])
                     if (spans or not doubtful) and (best is None or example < best):
                         chosen[kind, slot] = example
@@ -172,8 +194,28 @@ def _joined_examples(examples: list, seed: int = 2) -> Iterator[tuple[str, list[
             yield text[: span.end] + " " + other + text[span.end :], [span, Span(span.end + 1, kind, end)]
 
 
+def _planted_examples(windows: list[str], seed: int = 3) -> Iterator[tuple[str, list[Span]]]:
+    """Windows without a find, with a made-up one or another number between two of their words."""
+    rng = np.random.default_rng(seed)
+    for kind, forms in enumerate((*FORMS.values(), OTHER_FORMS)):
+        # IP addresses and card numbers vary least, so half as many do.
+        for turn in range(PLANTED // 2 if kind in (1, 2) else PLANTED):
+            window = windows[rng.integers(len(windows))]
+            planted = _valid(kind, fill_form(forms[turn % len(forms)], rng))
+            gaps = [match.start() for match in re.finditer(r"\s", window) if match.start() + len(planted) + 2 < WINDOW]
+            start = gaps[rng.integers(len(gaps))] + 1 if gaps else 0
+            ending = rng.choice([" ", " ", ". ", ", "])
+            text = f"{window[:start]}{planted}{ending}{window[start:]}"[:WINDOW]
+            yield text, [Span(start, kind, min(start + len(planted), WINDOW))] if kind < len(KINDS) else []
+
+
+def _valid(kind: int, text: str) -> str:
+    """A made-up card number with its last digit set right; others as they are."""
+    return next(text[:-1] + last for last in "0123456789" if _is_card(text[:-1] + last)) if kind == 2 else text
+
+
 def train_on_patterns(documents: DataFrame, text_column: str = "text") -> Tagger | None:
-    """Train the tagger on windows chosen from all texts; None if the patterns find nothing in any text.
+    """Train the tagger on windows chosen from all texts; None if no text has a digit or an @.
 
     Each kind has a quota of ``FIND_WINDOWS`` windows, and those without a find one
     of ``OTHER_WINDOWS``.
@@ -182,10 +224,11 @@ def train_on_patterns(documents: DataFrame, text_column: str = "text") -> Tagger
     candidates = texts.mapInArrow(_labelled_batches, f"kind int, slot int, example {_EXAMPLE}")
     rows = candidates.groupBy("kind", "slot").agg(F.min("example").alias("example")).select("example.text", "example.labels").distinct().collect()
     examples = [(row.text, [Span(*row.labels[place : place + 3]) for place in range(0, len(row.labels), 3)]) for row in sorted(rows)]
-    if not any(spans for _, spans in examples):
+    if not examples:
         return None
+    plain = [text for text, spans in examples if not spans] or [""]
     codes, tags = [], []
-    for text, spans in _joined_examples(examples):
+    for text, spans in (*_joined_examples(examples), *_planted_examples(plain)):
         line = np.zeros(max(len(text), WINDOW), dtype=np.int64)
         for span in spans:
             line[span.start : span.end] = 2 * span.kind + 2
@@ -208,34 +251,60 @@ def _tagged_spans(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield start, int(tags[start]) // 2, end
 
 
-def _is_plausible(kind: int, text: str) -> bool:
-    if kind == 0:
-        return "@" in text[1:-1] and not re.search(r"\s", text)
-    if kind == 3 and text.isdigit():
+def _is_ipv6(text: str) -> bool:
+    try:
+        return ipaddress.ip_address(text).version == 6
+    except ValueError:
+        return False
+
+
+def _is_plausible(span: Span, text: str) -> bool:
+    """Whether a proposed find can be one: it is no part of a longer word or number, and its digits add up."""
+    found, around = text[span.start : span.end], text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
+    if any(letter.isalnum() for letter in around):
         return False
-    return (_is_ip, _is_card, _is_phone)[kind - 1](text) and not re.search(r"[A-Za-z]", text)
+    if span.kind == 0:
+        return True
+    if span.kind == 1:
+        return _is_ipv6(found) or (not re.search(r"[A-Za-z]", found) and _is_spaced_ip(found))
+    if re.search(r"[^0-9\s()./_+-]", found) or (span.kind == 3 and not _GROUPS.fullmatch(found)):
+        return False
+    return (_is_card, _is_phone)[span.kind - 2](found)
+
+
+def _whole_address(span: Span, text: str) -> Span | None:
+    """The address that a proposed find is about, with its first and last word in full."""
+    start = max(span.start - STEP, 0)
+    for match in _ADDRESS.finditer(text, start, span.end + STEP):
+        if match.start() < span.end and span.start < match.end():
+            return Span(match.start(), span.kind, match.end())
+    return None
 
 
 def added_spans(texts: list[str], found: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds beside the given spans of each text.
 
-    Overlapping windows may disagree; of clashing spans the one nearest to the
-    middle of its window stays.
+    Overlapping windows may disagree; of clashing spans those inside their window
+    come before those at its ends, and then the one nearest to its middle stays.
     """
     places = [(row, start) for row, text in enumerate(texts) for start in _windows(text)]
-    proposals: list[list[tuple[float, Span]]] = [[] for _ in texts]
+    proposals: list[list[tuple[bool, int, Span]]] = [[] for _ in texts]
     for first in range(0, len(places), 4096):
         part = places[first : first + 4096]
         codes = np.array([_padded(character_classes(texts[row][start : start + WINDOW])) for row, start in part])
         for (row, start), tags in zip(part, best_tags(tagger, codes), strict=True):
             for begin, kind, end in _tagged_spans(tags) if tags.any() else ():
                 span = Span(start + begin, kind, min(start + end, len(texts[row])))
-                if _is_plausible(kind, texts[row][span.start : span.end]):
-                    proposals[row].append((abs(begin + end - WINDOW), span))
+                # Numbers may be taken for each other; their own kind comes first, then those whose check they pass.
+                guesses = [span._replace(kind=guess) for guess in (kind, 1, 2, 3)] if kind else [_whole_address(span, texts[row])]
+                span = next((guess for guess in guesses if guess and _is_plausible(guess, texts[row])), None)
+                if span:
+                    cut = (begin == 0 < start) or end == WINDOW
+                    proposals[row].append((cut, abs(begin + end - WINDOW), span))
     result = []
     for known, proposed in zip(found, proposals, strict=True):
         taken: list[Span] = []
-        for _, span in sorted(proposed):
+        for *_, span in sorted(proposed):
             if all(span.end <= other.start or other.end <= span.start for other in (*known, *taken)):
                 taken.append(span)
         result.append(sorted(taken))

@@ -12,24 +12,26 @@ from typing import NamedTuple
 import numpy as np
 
 WINDOW = 64
-HIDDEN = 16
-PASSES = 10
+HIDDEN = 24
+PASSES = 16
 BATCH = 64
 RATE = 0.02
 
-_MARKS = "@.+-_%() ,:=/'\""
-CLASSES = 7 + len(_MARKS)
+_MARKS = "@.+-_%() ,:=/'\"[]"
+#: Letters of the words in which addresses are spelled out, "at" and "dot", in either case.
+_SPELLING = "atdo"
+CLASSES = 7 + len(_MARKS) + len(_SPELLING)
 
 
 def character_classes(text: str) -> np.ndarray:
-    """Class of each character: padding 0, other 1, white space, digit, lower, upper, letter, marks."""
+    """Class of each character: padding 0, other 1, white space, digit, lower, upper, letter, marks, spelling."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     table = np.ones(128, dtype=np.int8)
     table[9:14] = 2
     for kind, letters in ((3, "0123456789"), (4, "abcdefghijklmnopqrstuvwxyz"), (5, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")):
         table[[ord(letter) for letter in letters]] = kind
-    for place, mark in enumerate(_MARKS):
-        table[ord(mark)] = 7 + place
+    for place, mark in enumerate(_MARKS + _SPELLING):
+        table[[ord(mark), ord(mark.upper())]] = 7 + place
     return np.where(codes < 128, table[np.minimum(codes, 127)], 6).astype(np.int8)
 
 
@@ -67,7 +69,7 @@ def _read(codes: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray) -> tuple
 def _learn(codes, recurrent, trace, slopes, inputs_shape) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of one direction's weights from those of its hidden states."""
     size = recurrent.shape[0]
-    inputs, weights = np.zeros(inputs_shape), np.zeros_like(recurrent)
+    every, weights = np.empty((*codes.shape, 4 * size)), np.zeros_like(recurrent)
     hidden = cell = np.zeros((len(codes), size))
     for step in reversed(range(codes.shape[1])):
         earlier, before, opened, new, bent = trace[step]
@@ -76,10 +78,11 @@ def _learn(codes, recurrent, trace, slopes, inputs_shape) -> tuple[np.ndarray, n
         cell = cell + hidden * leave * (1 - bent * bent)
         doors = np.concatenate([cell * new, cell * before, hidden * bent], axis=1) * opened * (1 - opened)
         gates = np.concatenate([doors, cell * enter * (1 - new * new)], axis=1)
-        np.add.at(inputs, codes[:, step], gates)
+        every[:, step] = gates
         weights += earlier.T @ gates
         hidden, cell = gates @ recurrent.T, cell * keep
-    return inputs, weights
+    chosen = np.eye(inputs_shape[0])[codes.ravel()]
+    return chosen.T @ every.reshape(-1, 4 * size), weights
 
 
 def _scores(tagger: Tagger, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
@@ -116,16 +119,17 @@ def train_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, seed: int
     weights = [rng.normal(0, 0.2, shape) for shape in shapes]
     weights[0][:, :, HIDDEN : 2 * HIDDEN] += 1  # remember at first
     means, squares = [np.zeros(shape) for shape in shapes], [np.zeros(shape) for shape in shapes]
-    turn = 0
+    turn, turns = 0, PASSES * -(-len(codes) // BATCH)
     for _ in range(PASSES):
         order = rng.permutation(len(codes))
         for first in range(0, len(order), BATCH):
             rows, turn = order[first : first + BATCH], turn + 1
+            rate = RATE * (1 - (turn - 1) / turns)  # smaller steps settle the weights
             for place, slope in enumerate(_gradients(Tagger(*weights), codes[rows], tags[rows])):
                 means[place] = 0.9 * means[place] + 0.1 * slope
                 squares[place] = 0.99 * squares[place] + 0.01 * slope * slope
                 size = np.sqrt(squares[place] / (1 - 0.99**turn)) + 1e-8
-                weights[place] = weights[place] - RATE * means[place] / (1 - 0.9**turn) / size
+                weights[place] = weights[place] - rate * means[place] / (1 - 0.9**turn) / size
     return Tagger(*weights)
 
 

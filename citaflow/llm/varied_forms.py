@@ -1,0 +1,55 @@
+"""Made-up personal data in the many forms that people write, to train the tagger on.
+
+In a form, ``#`` is a digit and a name in braces a random word or number.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+
+#: Forms that the patterns for regular personal data miss, by kind.
+FORMS = {
+    "email": (
+        "{word} at {word} dot {top}", "{word}.{word} at {word} dot {top}", "{word} dot {word} at {word} dot {top}",
+        "{word} [at] {word} [dot] {top}", "{word}(at){word}.{top}", "{word}.{word} (at) {word} (dot) {top}",
+        "{word} @ {word}.{top}", "{word}## at {word} dot {word} dot {top}", "{word}[at]{word}.{top}", "{word}_## @ {word} dot {top}",
+    ),
+    "ip": (
+        "{byte}[.]{byte}[.]{byte}[.]{byte}", "{byte} . {byte} . {byte} . {byte}", "{byte}(.){byte}(.){byte}(.){byte}",
+        "{byte}.{byte}.{byte}[.]{byte}", "{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}", "{hex}:{hex}::{hex}", "{hex}:{hex}:{hex}::{hex}:{hex}",
+    ),
+    "card": (
+        "####.####.####.####", "####/####/####/####", "####  ####  ####  ####", "####_####_####_####", "####. ####. ####. ####", "####.######.#####",
+    ),
+    "phone": (
+        "###-###-####", "### ### ####", "(###) ### ####", "###.###.####", "1-###-###-####", "(###)###-####", "###-### ####", "### ###-####",
+        "0### ### ####", "0## ### ####", "(0##) #### ####", "0##-####-####", "0# ## ## ## ##", "00## ### ######", "00## ## #### ####", "0###/######", "0### ######", "### ### ###", "####-###-###",
+    ),
+}
+#: Numbers that are no personal data, however similar they look.
+OTHER_FORMS = (
+    "20##-0#-1#", "20##-0#-1# 1#:##:##", "1#/0#/19##", "1#.0#.20##", "19##-19##", "19##, 19## and 20##", "#,###,###.##", "$#,###.##", "##.####, -##.####",
+    "978-#-##-######-#", "no. ####-####", "#.#.#", "v#.##.#", "## x ## x ##", "### ### people", "##:##", "#.##### #.#####", "pp. ###-###", "# # # # # #", "### of ####",
+    "# ### ### ###", "look at {word} dot", "{word} at {word}. {word}", "the dot at {word}", "at ## {word}",
+)
+_TOPS = ("com", "org", "net", "edu", "de", "es", "info", "co", "io", "fr")
+_PART = re.compile(r"#|\{(\w+)\}")
+
+
+def fill_form(form: str, rng: np.random.Generator) -> str:
+    """The form with random digits, words and numbers."""
+
+    def part(match: re.Match) -> str:
+        if match[1] is None:
+            return str(rng.integers(10))
+        if match[1] == "top":
+            return str(rng.choice(_TOPS))
+        if match[1] == "byte":
+            return str(rng.integers(256))
+        if match[1] == "hex":
+            return f"{rng.integers(65536):x}"
+        return "".join(map(chr, rng.integers(97, 123, rng.integers(3, 10))))
+
+    return _PART.sub(part, form)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from citaflow.llm import span_tagger
-from citaflow.llm.personal_data import KINDS, find_personal_data, mask_personal_data, pattern_spans, train_on_patterns
+from citaflow.llm.personal_data import KINDS, added_spans, find_personal_data, mask_personal_data, pattern_spans, train_on_patterns
+from citaflow.llm.varied_forms import FORMS, OTHER_FORMS, fill_form
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -98,11 +99,42 @@ def test_tagger_learns_from_finds_behind_many_other_numbers(spark):
     assert not any(row.spans for row in rows if row.doc_id < len(numbers))
 
 
-def test_training_needs_one_find_only(spark):
-    numbers = [(f"page {number} of 9000",) for number in range(3000)]
-    long_address = "a" * 90 + "@mail.example.com"
-    assert train_on_patterns(spark.createDataFrame(numbers, "text string")) is None
-    assert train_on_patterns(spark.createDataFrame([*numbers, (long_address,)], "text string")) is not None
+def test_training_needs_no_regular_find(spark):
+    numbers = [(f"page {number} of 9000, and more of the same",) for number in range(3000)]
+    assert train_on_patterns(spark.createDataFrame([("no number",), ("",), (None,)], "text string")) is None
+    tagger = train_on_patterns(spark.createDataFrame(numbers, "text string"))
+    text = "page 7 of 9000, call 020 7946 0958 and more of the same"
+    assert [text[span.start : span.end] for span in added_spans([text], [[]], tagger)[0]] == ["020 7946 0958"]
+
+
+#: Forms that are in no training example.
+NEW_FORMS = {
+    "email": ("{word} [at] {word}.{top}", "{word}[at]{word}[dot]{top}", "{word} AT {word} DOT {top}", "{word}.{word} at {word} dot {word} dot {top}"),
+    "ip": ("{byte}.{byte}[.]{byte}.{byte}", "{byte}[.]{byte}[.]{byte}.{byte}"),
+    "phone": ("0## #### ####", "(0##) ####-####", "### ### ## ##", "0#### ######", "(0###) ######"),
+}
+
+
+def test_tagger_finds_forms_that_it_never_saw(spark):
+    assert not {form for forms in NEW_FORMS.values() for form in forms} & {form for forms in FORMS.values() for form in forms}
+    rng, numbers = random.Random(4), np.random.default_rng(4)
+    words = ["".join(rng.choice("aeiounrstlmdhc") for _ in range(rng.randrange(2, 9))) for _ in range(400)]
+
+    def prose(count):
+        return " ".join(rng.choice(words) + rng.choice(["", "", "", "", ",", "."]) for _ in range(count))
+
+    plain = [f"{prose(12)} {fill_form(rng.choice(OTHER_FORMS), numbers)} {prose(12)}" for _ in range(600)]
+    regular = [f"{prose(9)} {_find(rng)} {prose(9)}" for _ in range(300)]
+    planted = [(kind, form, fill_form(form, numbers)) for kind, forms in NEW_FORMS.items() for form in forms for _ in range(30)]
+    texts = [*plain, *regular, *(f"{prose(9)} {find} {prose(9)}" for *_, find in planted)]
+    rows = {row.doc_id: row for row in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for wanted in NEW_FORMS:
+        hits = [
+            any(span.kind == kind and texts[key][span.start : span.end] == find for span in rows[key].spans)
+            for key, (kind, _, find) in enumerate(planted, len(plain) + len(regular)) if kind == wanted
+        ]
+        assert sum(hits) >= 0.9 * len(hits), wanted
+    assert sum(len(rows[key].spans) for key in range(len(plain))) <= 0.02 * len(plain)
 
 
 def test_gradients_equal_differences():
