@@ -45,51 +45,60 @@ class Tagger(NamedTuple):
     moves: np.ndarray  # (tags, tags)
 
 
+_DIRECTIONS = np.arange(2)[:, None]
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * values))
 
 
 def _read(codes: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states of one direction, and what the backward pass needs."""
-    size = recurrent.shape[0]
-    hidden = cell = np.zeros((len(codes), size))
-    states, trace = np.empty((len(codes), codes.shape[1], size)), []
-    for step in range(codes.shape[1]):
-        gates = inputs[codes[:, step]] + hidden @ recurrent
-        opened, new = _sigmoid(gates[:, : 3 * size]), np.tanh(gates[:, 3 * size :])
-        enter, keep, leave = opened[:, :size], opened[:, size : 2 * size], opened[:, 2 * size :]
+    """Hidden states of both directions, (2, windows, length, hidden), and what the backward pass needs."""
+    size = recurrent.shape[1]
+    hidden = cell = np.zeros((2, codes.shape[1], size))
+    states, trace = np.empty((*codes.shape, size)), []
+    for step in range(codes.shape[2]):
+        gates = inputs[_DIRECTIONS, codes[:, :, step]] + hidden @ recurrent
+        opened, new = _sigmoid(gates[..., : 3 * size]), np.tanh(gates[..., 3 * size :])
+        enter, keep, leave = opened[..., :size], opened[..., size : 2 * size], opened[..., 2 * size :]
         before, cell = cell, keep * cell + enter * new
         bent = np.tanh(cell)
         trace.append((hidden, before, opened, new, bent))
         hidden = leave * bent
-        states[:, step] = hidden
+        states[:, :, step] = hidden
     return states, trace
 
 
-def _learn(codes, recurrent, trace, slopes, inputs_shape) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of one direction's weights from those of its hidden states."""
-    size = recurrent.shape[0]
+def _learn(codes, inputs, recurrent, trace, slopes) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the input and recurrent weights from those of the hidden states."""
+    size = recurrent.shape[1]
     every, weights = np.empty((*codes.shape, 4 * size)), np.zeros_like(recurrent)
-    hidden = cell = np.zeros((len(codes), size))
-    for step in reversed(range(codes.shape[1])):
+    hidden = cell = np.zeros((2, codes.shape[1], size))
+    back = recurrent.transpose(0, 2, 1)
+    for step in reversed(range(codes.shape[2])):
         earlier, before, opened, new, bent = trace[step]
-        enter, keep, leave = opened[:, :size], opened[:, size : 2 * size], opened[:, 2 * size :]
-        hidden = hidden + slopes[:, step]
+        enter, keep, leave = opened[..., :size], opened[..., size : 2 * size], opened[..., 2 * size :]
+        hidden = hidden + slopes[:, :, step]
         cell = cell + hidden * leave * (1 - bent * bent)
-        doors = np.concatenate([cell * new, cell * before, hidden * bent], axis=1) * opened * (1 - opened)
-        gates = np.concatenate([doors, cell * enter * (1 - new * new)], axis=1)
-        every[:, step] = gates
-        weights += earlier.T @ gates
-        hidden, cell = gates @ recurrent.T, cell * keep
-    chosen = np.eye(inputs_shape[0])[codes.ravel()]
-    return chosen.T @ every.reshape(-1, 4 * size), weights
+        gates = every[:, :, step]
+        np.concatenate([cell * new, cell * before, hidden * bent, cell * enter], axis=2, out=gates)
+        gates[..., : 3 * size] *= opened * (1 - opened)
+        gates[..., 3 * size :] *= 1 - new * new
+        weights += earlier.transpose(0, 2, 1) @ gates
+        hidden, cell = gates @ back, cell * keep
+    chosen = np.eye(inputs.shape[1])[codes.reshape(2, -1)]
+    return chosen.transpose(0, 2, 1) @ every.reshape(2, -1, 4 * size), weights
+
+
+def _both_ways(values: np.ndarray) -> np.ndarray:
+    """Each window's values from its start and from its end."""
+    return np.stack([values, values[:, ::-1]])
 
 
 def _scores(tagger: Tagger, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    ahead, trace = _read(codes, tagger.inputs[0], tagger.recurrent[0])
-    back, other = _read(codes[:, ::-1], tagger.inputs[1], tagger.recurrent[1])
+    (ahead, back), trace = _read(_both_ways(codes), tagger.inputs, tagger.recurrent)
     states = np.concatenate([ahead, back[:, ::-1]], axis=2)
-    return states @ tagger.output + tagger.bias, states, [trace, other]
+    return states @ tagger.output + tagger.bias, states, trace
 
 
 def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,20 +144,18 @@ def train_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, seed: int
 
 def _gradients(tagger: Tagger, codes: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean negative log likelihood of the tags."""
-    scores, states, traces = _scores(tagger, codes)
+    scores, states, trace = _scores(tagger, codes)
     slopes, moves = _marginals(scores, tagger.moves)
     every = np.arange(len(codes))[:, None]
     slopes[every, np.arange(codes.shape[1]), tags] -= 1
     np.subtract.at(moves, (tags[:, :-1], tags[:, 1:]), 1)
     slopes, moves = slopes / len(codes), moves / len(codes)
     below = slopes @ tagger.output.T
-    shape = tagger.inputs.shape[1:]
-    ahead = _learn(codes, tagger.recurrent[0], traces[0], below[:, :, :HIDDEN], shape)
-    back = _learn(codes[:, ::-1], tagger.recurrent[1], traces[1], below[:, ::-1, HIDDEN:], shape)
-    return [
-        np.stack([ahead[0], back[0]]), np.stack([ahead[1], back[1]]),
-        np.einsum("nlh,nlt->ht", states, slopes), slopes.sum(axis=(0, 1)), moves,
-    ]
+    size = tagger.recurrent.shape[1]
+    sides = np.stack([below[:, :, :size], below[:, ::-1, size:]])
+    inputs, recurrent = _learn(_both_ways(codes), tagger.inputs, tagger.recurrent, trace, sides)
+    output = states.reshape(-1, 2 * size).T @ slopes.reshape(-1, slopes.shape[2])
+    return [inputs, recurrent, output, slopes.sum(axis=(0, 1)), moves]
 
 
 def best_tags(tagger: Tagger, codes: np.ndarray) -> np.ndarray:
