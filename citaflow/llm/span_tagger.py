@@ -55,8 +55,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _read(codes: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:
     """Hidden states of both directions, (2, windows, length, hidden), and what the backward pass needs."""
     size = recurrent.shape[1]
-    hidden = cell = np.zeros((2, codes.shape[1], size))
-    states, trace = np.empty((*codes.shape, size)), []
+    hidden = cell = np.zeros((2, codes.shape[1], size), recurrent.dtype)
+    states, trace = np.empty((*codes.shape, size), recurrent.dtype), []
     for step in range(codes.shape[2]):
         gates = inputs[_DIRECTIONS, codes[:, :, step]] + hidden @ recurrent
         opened, new = _sigmoid(gates[..., : 3 * size]), np.tanh(gates[..., 3 * size :])
@@ -72,8 +72,8 @@ def _read(codes: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray) -> tuple
 def _learn(codes, inputs, recurrent, trace, slopes) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the input and recurrent weights from those of the hidden states."""
     size = recurrent.shape[1]
-    every, weights = np.empty((*codes.shape, 4 * size)), np.zeros_like(recurrent)
-    hidden = cell = np.zeros((2, codes.shape[1], size))
+    every, weights = np.empty((*codes.shape, 4 * size), recurrent.dtype), np.zeros_like(recurrent)
+    hidden = cell = np.zeros((2, codes.shape[1], size), recurrent.dtype)
     back = recurrent.transpose(0, 2, 1)
     for step in reversed(range(codes.shape[2])):
         earlier, before, opened, new, bent = trace[step]
@@ -86,7 +86,7 @@ def _learn(codes, inputs, recurrent, trace, slopes) -> tuple[np.ndarray, np.ndar
         gates[..., 3 * size :] *= 1 - new * new
         weights += earlier.transpose(0, 2, 1) @ gates
         hidden, cell = gates @ back, cell * keep
-    chosen = np.eye(inputs.shape[1])[codes.reshape(2, -1)]
+    chosen = np.eye(inputs.shape[1], dtype=recurrent.dtype)[codes.reshape(2, -1)]
     return chosen.transpose(0, 2, 1) @ every.reshape(2, -1, 4 * size), weights
 
 
@@ -105,7 +105,7 @@ def _marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
     """Probability of each tag at each place, and expected number of each transition."""
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     steps, chance = scores.shape[1], np.exp(moves)
-    forward, sums = np.empty_like(local), np.empty((*local.shape[:2], 1))
+    forward, sums = np.empty_like(local), np.empty((*local.shape[:2], 1), local.dtype)
     state = local[:, 0]
     for step in range(steps):
         state = state if step == 0 else (state @ chance) * local[:, step]
@@ -125,9 +125,9 @@ def train_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, seed: int
     """Fit a tagger to windows of character classes and their tags, both (windows, length)."""
     rng = np.random.default_rng(seed)
     shapes = [(2, CLASSES, 4 * HIDDEN), (2, HIDDEN, 4 * HIDDEN), (2 * HIDDEN, tag_count), (tag_count,), (tag_count, tag_count)]
-    weights = [rng.normal(0, 0.2, shape) for shape in shapes]
+    weights = [rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes]
     weights[0][:, :, HIDDEN : 2 * HIDDEN] += 1  # remember at first
-    means, squares = [np.zeros(shape) for shape in shapes], [np.zeros(shape) for shape in shapes]
+    means, squares = [np.zeros_like(weight) for weight in weights], [np.zeros_like(weight) for weight in weights]
     turn, turns = 0, PASSES * -(-len(codes) // BATCH)
     for _ in range(PASSES):
         order = rng.permutation(len(codes))
