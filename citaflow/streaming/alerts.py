@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +42,35 @@ def requests_after_changes(changes: DataFrame, requests: DataFrame, days: int =
     return pairs.select("change_no", "request_id", "account_id", "op", "changed_at", "requested_at")
 
 
-_ALERT = "request_id bigint, account_id bigint, service_id bigint, requested bigint, due bigint"
-_OPEN = "account_id bigint, service_id bigint, requested bigint, due bigint"
-
-
-def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one request until it is closed or reported."""
-    def alert(known: tuple) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *known)], columns=["request_id", "account_id", "service_id", "requested", "due"]).astype("Int64")
-
-    if state.hasTimedOut:
-        known = state.get
-        state.remove()
-        yield alert(known)
-        return
-    known = state.get if state.exists else None
-    for event in pd.concat(batches).sort_values(["at", "closes"]).itertuples():
-        if not event.closes:
-            known = tuple(None if pd.isna(value) else int(value) for value in (event.account_id, event.service_id, event.at, event.due))
-        elif known:
-            if event.at > known[3]:
-                yield alert(known)
-            known = None
-    if known is None:
+#: Groups that requests are watched in.  All of a group's rows in a batch are handled at once.
+WATCHED_GROUPS = 256
+#: What is kept of an open request, all as long; ``anonymous`` says that it has no account.
+_REQUEST = ["request_id", "account_id", "anonymous", "service_id", "requested", "due"]
+_ALERT = ", ".join(f"{name} bigint" for name in _REQUEST)
+
+
+def _watch(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Follow a group's requests until each is closed or reported."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", dtype="int64").reshape(-1, len(_REQUEST))
+    known = pd.DataFrame(stored, columns=_REQUEST).assign(closes=False, at=stored[:, _REQUEST.index("requested")])
+    events = pd.concat([known, *(batch.assign(requested=batch["at"]) for batch in batches)])
+    events = events.sort_values(["request_id", "at", "closes"], kind="stable")
+    # A request's next event, if any, closes it.
+    last = ~events["request_id"].duplicated(keep="last")
+    closed_late = ~last & events["closes"].shift(-1, fill_value=False) & (events["at"].shift(-1, fill_value=0) > events["due"])
+    # Events arrive in order: what is due before the latest one wasn't closed in time.
+    watermark = state.getCurrentWatermarkMs()
+    now = max((watermark + 1) * _MICROS, events["at"].max())
+    overdue = last & (events["due"] < now)
+    yield events.loc[~events["closes"] & (closed_late | overdue), _REQUEST]
+    still_open = events.loc[~events["closes"] & last & ~overdue, _REQUEST]
+    if still_open.empty:
         if state.exists:
             state.remove()
         return
-    state.update(known)
+    state.update((still_open.to_numpy(dtype="int64").tobytes(),))
     # A timeout fires when the stream's time, a millisecond behind its last row, has passed it.
-    state.setTimeoutTimestamp(max(known[3] // _MICROS - 1, state.getCurrentWatermarkMs() + 1))
+    state.setTimeoutTimestamp(max(int(still_open["due"].min()) // _MICROS - 1, watermark, 1))
 
 
 def overdue_requests(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -84,10 +85,12 @@ def overdue_requests(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     at = F.unix_micros("time")
     watched = events.join(promised, "service_id").withColumn("time", wall_clock_instant(F.col("at"))).withWatermark("time", IN_ORDER)
     rows = watched.select(
-        "request_id", "account_id", "service_id", "closes", "time", at.alias("at"), (at + F.col("est_days") * F.lit(_DAY)).alias("due")
+        "request_id", F.coalesce("account_id", F.lit(0)).alias("account_id"), F.col("account_id").isNull().cast("long").alias("anonymous"),
+        "service_id", "closes", "time", at.alias("at"), (at + F.col("est_days") * F.lit(_DAY)).alias("due"),
+        F.pmod(F.xxhash64("request_id"), F.lit(WATCHED_GROUPS)).alias("watched_group"),
     )
-    alerts = rows.groupBy("request_id").applyInPandasWithState(_watch, _ALERT, _OPEN, "append", GroupStateTimeout.EventTimeTimeout)
+    alerts = rows.groupBy("watched_group").applyInPandasWithState(_watch, _ALERT, "requests binary", "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.select(
-        "request_id", "account_id", "service_id", instant_wall_clock(F.timestamp_micros("requested")).alias("requested_at"),
+        "request_id", F.when(F.col("anonymous") == 0, F.col("account_id")).alias("account_id"), "service_id", instant_wall_clock(F.timestamp_micros("requested")).alias("requested_at"),
         instant_wall_clock(F.timestamp_micros("due")).alias("due_at"),
     )
