@@ -2,7 +2,9 @@
 
 * The request table: a batch holds new versions of some accounts.  Applying it
   replaces every stored request row of those accounts with the rows their new
-  versions yield (none when undated or without identity).
+  versions yield (none when undated or without identity).  Rows that differ only
+  in their service ordinal are stored as one, since each batch moves the table;
+  the view of the table's name gives them one by one.
 * The account history: a batch holds entries of the change feed, in any order.
   Each stored change knows the period it began, if any, so late and repeated
   changes lead to the same history as changes on time.
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 
 from citaflow.sources.catalog import Catalog
 from citaflow.streaming.merged import MergedTable
-from citaflow.streaming.requests import request_rows
+from citaflow.streaming.requests import UNPACKED, packed_request_rows
 
 REQUEST_COLUMNS = (
-    "id long, name string, national_id string, age int, service_ordinal long, requested_at timestamp_ntz, status string"
+    "id long, name string, national_id string, age int, service_ordinals array<long>, requested_at timestamp_ntz, status string"
 )
 CHANGE_COLUMNS = "change_no long, id long, op string, changed_at timestamp_ntz, email string, is_active int"
 
@@ -61,15 +63,14 @@ def apply_batches(
             continue
         if service_count is None:
             service_count = services.count()
-        fresh = request_rows(accounts, identities, services, service_count)
+        fresh = packed_request_rows(accounts, identities, services, service_count)
         changed = accounts.select("id").distinct()
         requests.merge(batch_id, changed, lambda stored: stored.join(changed, "id", "left_anti").unionByName(fresh))
         done = batch_id
     if done is None:
         raise ValueError("no batch has been applied")
-    columns = ", ".join(requests.rows().columns)
-    sql = f"SELECT {columns} FROM parquet.`{requests.root}/rows` WHERE {requests.key} IS NOT NULL"
-    return Catalog(spark).store_view(sql, table, layer, requests.rows())
+    sql = f"SELECT {', '.join(UNPACKED)} FROM parquet.`{requests.root}/rows` WHERE {requests.key} IS NOT NULL"
+    return Catalog(spark).store_view(sql, table, layer, requests.rows().selectExpr(*UNPACKED))
 
 
 def _with_periods(changes: DataFrame) -> DataFrame:

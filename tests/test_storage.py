@@ -11,7 +11,7 @@ from citaflow.jobs.extract import extract_requests
 from citaflow.sources import csv_files as cf
 from citaflow.sources.catalog import Catalog, layer_name, publish_to_layer
 from citaflow.streaming import requests as sr
-from citaflow.streaming.incremental import apply_batches, last_applied
+from citaflow.streaming.incremental import apply_batches, last_applied, request_table
 from tests import fixtures as fx
 
 
@@ -157,6 +157,8 @@ def test_incremental_merge_is_idempotent_and_resumes(spark):
 
     want = sorted(user_requests(users, t["identities"], t["services"]).collect())
     assert sorted(result.collect()) == want and sorted(again.collect()) == want
+    # Rows that differ only in their service are stored once.
+    assert request_table(spark, root).rows().count() * t["services"].count() == len(want)
 
 
 def test_layer_names_are_validated(spark):
