@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from citaflow.streaming.requests import UNPACKED, packed_request_rows
 REQUEST_COLUMNS = (
     "id long, name string, national_id string, age int, service_ordinals array<long>, requested_at timestamp_ntz, status string"
 )
+#: What a batch of accounts is read for.
+ACCOUNT_COLUMNS = ("id", "first_name", "last_name", "created_at", "is_active")
 CHANGE_COLUMNS = "change_no long, id long, op string, changed_at timestamp_ntz, email string, is_active int"
 
 
@@ -63,9 +66,14 @@ def apply_batches(
             continue
         if service_count is None:
             service_count = services.count()
-        fresh = packed_request_rows(accounts, identities, services, service_count)
-        changed = accounts.select("id").distinct()
-        requests.merge(batch_id, changed, lambda stored: stored.join(changed, "id", "left_anti").unionByName(fresh))
+        # A merge goes through the batch several times; kept on disk, it takes no memory from the joins.
+        batch = accounts.select(*ACCOUNT_COLUMNS).persist(StorageLevel.DISK_ONLY)
+        fresh = packed_request_rows(batch, identities, services, service_count)
+        ids = batch.select("id")
+        try:
+            requests.merge(batch_id, ids, lambda stored: stored.join(ids.distinct(), "id", "left_anti").unionByName(fresh))
+        finally:
+            batch.unpersist()
         done = batch_id
     if done is None:
         raise ValueError("no batch has been applied")

@@ -11,7 +11,7 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PLACE = "key_part"
@@ -56,6 +56,9 @@ class MergedTable:
         """All current rows.  Open them again after the next merge, which replaces files."""
         return self.partitioned_rows().drop(_PLACE)
 
+    def _place(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(parts)).cast("int")
+
     def merge(self, batch_id: int, changed: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that hold keys of ``changed``.
 
@@ -68,16 +71,17 @@ class MergedTable:
             if newest["batch"] >= batch_id:
                 return
         stored = self.partitioned_rows()
-        parts = newest["parts"] if newest else 0
-        needed = 2 ** math.ceil(math.log2(max(1, (stored.count() + changed.count()) / self.rows_per_partition)))
-        everything = needed > parts
+        parts = newest["parts"] if newest else 1
+        # One pass over the batch tells its size and the partitions that it touches.
+        arriving = dict(changed.groupBy(self._place(parts)).count().collect())
+        needed = 2 ** math.ceil(math.log2(max(1, (stored.count() + sum(arriving.values())) / self.rows_per_partition)))
+        everything = newest is None or needed > parts
         parts = max(parts, needed)
-        place = F.pmod(F.xxhash64(self.key), F.lit(parts)).cast("int")
-        touched = list(range(parts)) if everything else [row[0] for row in changed.select(place).distinct().collect()]
+        touched = list(range(parts)) if everything else list(arriving)
         if not everything:
             stored = stored.where(F.col(_PLACE).isin(touched))
         marks = self.spark.createDataFrame([(part,) for part in touched], f"{_PLACE} int")
-        rows = merged(stored.drop(_PLACE)).withColumn(_PLACE, place).unionByName(marks, allowMissingColumns=True)
+        rows = merged(stored.drop(_PLACE)).withColumn(_PLACE, self._place(parts)).unionByName(marks, allowMissingColumns=True)
         folder = f"batches/{batch_id}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
         self._record(batch_id, parts, folder, False)

@@ -161,6 +161,26 @@ def test_incremental_merge_is_idempotent_and_resumes(spark):
     assert request_table(spark, root).rows().count() * t["services"].count() == len(want)
 
 
+def test_a_batch_is_read_once_and_keeps_odd_rows(spark):
+    from citaflow.plans.warehouse import user_requests
+
+    t = fx.frames(spark)
+    # Repeated accounts, and one without id, made up for the test.
+    users = t["users"].unionByName(t["users"]).unionByName(t["users"].limit(1).withColumn("id", F.lit(None).cast("long"))).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    root = tempfile.mkdtemp(prefix="citaflow-incr-") + "/table"
+    feed = [(0, users.withColumn("is_active", F.lit(0))), (1, users.mapInArrow(counted, users.schema))]
+    result = apply_batches(spark, feed, t["identities"], t["services"], root, table="incr_once")
+    assert sorted(result.collect()) == sorted(user_requests(users, t["identities"], t["services"]).collect())
+    assert seen.value == users.count()
+
+
 def test_layer_names_are_validated(spark):
     from citaflow.session import ensure_checkpoint_dir
 
