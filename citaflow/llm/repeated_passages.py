op3_repeated_passages: handle the words of many texts together

Symptom: Finding repeated passages spent more CPU time in Python than in all of Spark's own work.
Evidence: Over 0.10 GB Python took 718 of 1176 CPU seconds a GB. A profile showed dozens of small array calls for each text and each stretch, and window hashes for texts that hold no recurring phrase.
Fix: Phrases, windows and stretches are now worked out for about 250,000 words at once, and windows are hashed only in texts where the automaton has located a phrase.
Effect: at 0.6 GB of input CPU 1070 -> 720 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8924 -> 5492 s, shuffle 37.92 -> 37.92 GB, spill 0.00 -> 0.00 GB, read 31.79 -> 31.79 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 663 -> 480 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -30,63 +30,80 @@ from citaflow.sources.tables import read_table
 
 WIDTH = 50
 PHRASE = 6
+#: Words handled at once, about; only a longer single text takes more.
+PART_WORDS = 250_000
 #: Documents that share an automaton, about.
 SHARD_ROWS = 2000
 #: Tasks over which the documents that share a passage are spread.
 SALTS = 16
 
 
-class Text(NamedTuple):
-    """A text with at least one window: its row, bytes, word bounds and word hashes."""
+class Texts(NamedTuple):
+    """Texts with at least one window: their rows, bytes and numbers of words; bounds and hashes of all words in order."""
 
-    row: int
-    data: np.ndarray
+    rows: np.ndarray
+    data: bytes
+    counts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
 
+    def only(self, kept: np.ndarray) -> Texts:
+        """Some of the texts."""
+        words = np.repeat(kept, self.counts)
+        return Texts(self.rows[kept], self.data, self.counts[kept], self.starts[words], self.ends[words], self.hashes[words])
 
-def _long_texts(column: pa.Array) -> Iterator[list[Text]]:
+
+def _long_texts(column: pa.Array) -> Iterator[Texts]:
     """The texts with at least one window, a few megabytes at a time."""
     for first, data, bounds in text_slices(column):
         words = find_words(data, bounds)
-        ends = np.cumsum(words.counts)
-        parts = [(row, slice(ends[row] - words.counts[row], ends[row])) for row in np.flatnonzero(words.counts >= WIDTH)]
-        yield [Text(first + int(row), data, words.starts[part], words.ends[part], words.hashes[part]) for row, part in parts]
+        texts = Texts(np.arange(first, first + len(words.counts)), data.tobytes(), words.counts, words.starts, words.ends, words.hashes)
+        long = words.counts >= WIDTH
+        parts = np.cumsum(words.counts) // PART_WORDS
+        for part in np.unique(parts[long]):
+            yield texts.only(long & (parts == part))
+
 
+def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value in every run of ``width`` values, found from shorter runs that overlap."""
+    places, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        size += step
+    return places
 
-def _chosen(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's phrases, and the place of the one that stands for each window."""
-    phrases = windows(hashes, np.array([len(hashes)]), PHRASE)[0]
-    spans = np.lib.stride_tricks.sliding_window_view(phrases, WIDTH - PHRASE + 1)
-    return phrases.view(np.int64), spans.argmin(axis=1) + np.arange(len(spans))
+
+def _chosen(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the phrases by first word; the first word of each window, and that of the phrase that stands for it."""
+    phrases = windows(texts.hashes, np.array([len(texts.hashes)]), PHRASE)[0]
+    chosen = _first_smallest(phrases, WIDTH - PHRASE + 1)
+    text_ends = np.repeat(np.cumsum(texts.counts), texts.counts)[: len(chosen)]
+    firsts = np.flatnonzero(np.arange(WIDTH, len(chosen) + WIDTH) <= text_ends)
+    return phrases.view(np.int64), firsts, chosen[firsts]
 
 
 def _phrase_batches(batches):
     """Each phrase that stands for a window of a document, as hash and as words joined by one space."""
     for batch in batches:
         for texts in _long_texts(batch.column(1)):
-            rows, found, phrases = [], [], []
-            for text in texts:
-                hashes, chosen = _chosen(text.hashes)
-                own, firsts = np.unique(hashes[chosen], return_index=True)
-                places = chosen[firsts]
-                bounds = zip(text.starts[places].tolist(), text.ends[places + PHRASE - 1].tolist(), strict=True)
-                phrases += [b" ".join(text.data[begin:end].tobytes().split()) for begin, end in bounds]
-                rows += [text.row] * len(own)
-                found.append(own)
-            hashes = np.concatenate([np.zeros(0, np.int64), *found])
+            hashes, _, chosen = _chosen(texts)
+            places = np.unique(chosen)
+            owners = np.searchsorted(np.cumsum(texts.counts), places, side="right")
+            order = np.lexsort((hashes[places], owners))
+            places, owners = places[order], owners[order]
+            # A text names a phrase once, however often it holds it.
+            new = np.append(True, (np.diff(owners) != 0) | (np.diff(hashes[places]) != 0))
+            places, owners = places[new], owners[new]
+            bounds = zip(texts.starts[places].tolist(), texts.ends[places + PHRASE - 1].tolist(), strict=True)
+            phrases = [b" ".join(texts.data[begin:end].split()) for begin, end in bounds]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes), pa.array(phrases, pa.binary())], names=["id", "code", "phrase"]
+                [batch.column(0).take(pa.array(texts.rows[owners])), pa.array(hashes[places]), pa.array(phrases, pa.binary())], names=["id", "code", "phrase"]
             )
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values occur in a sorted array."""
-    places = np.searchsorted(ordered, values)
-    return np.append(ordered, 0)[places] == values if len(ordered) else np.zeros(len(values), bool)
-
-
 def _automaton(phrases: set[bytes]) -> ahocorasick.Automaton:
     """Automaton of whole-word phrases; bytes are read as one character each."""
     automaton = ahocorasick.Automaton()
@@ -96,28 +113,40 @@ def _automaton(phrases: set[bytes]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes]) -> np.ndarray:
-    """Word places at which a phrase begins."""
-    text = b" ".join([b"", *words, b""]).decode("latin-1")
-    starts = np.cumsum([1] + [len(word) + 1 for word in words[:-1]])
-    found = np.array([end - length for end, length in automaton.iter(text)], dtype=np.int64)
-    return np.unique(np.searchsorted(starts, found))
-
-
-def _stretches(text: Text, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Code, first window and window codes of each stretch that a recurring phrase stands for."""
-    places = _occurrences(automaton, text.data[text.starts[0] : text.ends[-1]].tobytes().split())
-    chosen = _chosen(text.hashes)[1]
-    hits = np.flatnonzero(_among(chosen, places))
-    if not len(hits):
-        return
-    codes = windows(text.hashes, np.array([len(text.hashes)]), WIDTH)[0]
-    cuts = np.flatnonzero((np.diff(hits) > 1) | (np.diff(chosen[hits]) != 0)) + 1
-    for part in np.split(hits, cuts):
-        # The first and the last window together hold all words of a stretch.
-        both = codes[part[[0, -1]]] * np.array([3, 5], np.uint64)
-        stretch = mix(both.sum(keepdims=True) + np.uint64(len(part)))[0].astype(np.int64)
-        yield int(stretch), int(part[0]), codes[part].view(np.int64)
+def _located(automaton: ahocorasick.Automaton, texts: Texts) -> np.ndarray:
+    """Which words a recurring phrase begins at."""
+    found, length = [], 0
+    last = np.cumsum(texts.counts) - 1
+    for begin, end in zip(texts.starts[last - texts.counts + 1].tolist(), texts.ends[last].tolist(), strict=True):
+        line = b" ".join([b"", *texts.data[begin:end].split(), b""]).decode("latin-1")
+        found += [length + stop - size for stop, size in automaton.iter(line)]
+        length += len(line)
+    # Where each word begins in these lines, one after the other: a space follows each word and opens each line.
+    sizes = texts.ends - texts.starts
+    starts = np.cumsum(sizes + 1) - sizes + np.repeat(np.arange(len(texts.counts)), texts.counts)
+    located = np.zeros(len(starts), dtype=bool)
+    located[np.searchsorted(starts, np.array(found, dtype=np.int64))] = True
+    return located
+
+
+def _stretches(texts: Texts, automaton: ahocorasick.Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Row, code, first window and window codes of each stretch that a recurring phrase stands for."""
+    located = _located(automaton, texts)
+    holds = np.logical_or.reduceat(located, np.cumsum(texts.counts) - texts.counts)
+    located, texts = located[np.repeat(holds, texts.counts)], texts.only(holds)
+    _, firsts, chosen = _chosen(texts)
+    hits = located[chosen]
+    firsts, chosen = firsts[hits], chosen[hits]
+    codes = windows(texts.hashes, np.array([len(texts.hashes)]), WIDTH)[0][firsts]
+    cuts = np.flatnonzero((np.diff(firsts) > 1) | (np.diff(chosen) != 0)) + 1
+    bounds = np.unique(np.concatenate([[0], cuts, [len(firsts)]]))
+    begins, ends = bounds[:-1], bounds[1:]
+    # The first and the last window together hold all words of a stretch.
+    both = codes[begins] * np.uint64(3) + codes[ends - 1] * np.uint64(5)
+    stretches = mix(both + (ends - begins).astype(np.uint64)).view(np.int64)
+    owners = np.searchsorted(np.cumsum(texts.counts), firsts[begins], side="right")
+    starts = firsts[begins] - (np.cumsum(texts.counts) - texts.counts)[owners]
+    return texts.rows[owners], stretches, starts, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes.view(np.int64)))
 
 
 def _stretch_batches(batches):
@@ -136,11 +165,10 @@ def _stretch_batches(batches):
                 continue
             automaton = automaton or _automaton(phrases)
             for texts in _long_texts(documents.column(3)):
-                found = [(text.row, *stretch) for text in texts for stretch in _stretches(text, automaton)]
-                rows, stretches, starts, members = zip(*found, strict=True) if found else ([], [], [], [])
+                rows, stretches, starts, members = _stretches(texts, automaton)
                 yield pa.RecordBatch.from_arrays(
-                    [documents.column(2).take(pa.array(rows, pa.int64())), pa.array(stretches, pa.int64()), pa.array(starts, pa.int32()),
-                     pa.array(members, pa.list_(pa.int64()))], names=["id", "stretch", "start", "members"],
+                    [documents.column(2).take(pa.array(rows)), pa.array(stretches), pa.array(starts, pa.int32()), members],
+                    names=["id", "stretch", "start", "members"],
                 )
 
 
@@ -184,14 +212,16 @@ def _removal_batches(batches):
         texts, counts, removed = [], [], []
         for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             words = (text or "").encode().split()
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-            for run in runs or ():
-                edges[run["start"]] += 1
-                edges[run["start"] + run["count"] + WIDTH - 1] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+            kept = words
+            if runs:
+                edges = np.zeros(len(words) + 1, dtype=np.int64)
+                for run in runs:
+                    edges[run["start"]] += 1
+                    edges[run["start"] + run["count"] + WIDTH - 1] -= 1
+                kept = list(compress(words, (np.cumsum(edges[:-1]) <= 0).tolist()))
             counts.append(len(words))
-            removed.append(int(gone.sum()))
-            texts.append(b" ".join(word for word, out in zip(words, gone.tolist(), strict=True) if not out) if runs else b" ".join(words))
+            removed.append(len(words) - len(kept))
+            texts.append(b" ".join(kept))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
             names=["id", "n_words", "n_removed", "kept_text"],

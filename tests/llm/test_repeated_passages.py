@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from citaflow.llm import repeated_passages
@@ -38,9 +39,10 @@ def _texts():
     return dict(enumerate(texts))
 
 
-@pytest.mark.parametrize("shard_rows", [4000, 15])
-def test_removed_words_equal_brute_force(spark, monkeypatch, shard_rows):
+@pytest.mark.parametrize(("shard_rows", "part_words"), [(4000, 250_000), (15, 250_000), (4000, 300)])
+def test_removed_words_equal_brute_force(spark, monkeypatch, shard_rows, part_words):
     monkeypatch.setattr(repeated_passages, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(repeated_passages, "PART_WORDS", part_words)
     texts = _texts()
     rows = [(key, text, 1) for key, text in texts.items()] + [(None, texts[0], 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3)
@@ -48,3 +50,20 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, shard_rows):
     assert found.pop(None)[1] == 0
     assert found == _expected(texts)
     assert remove_repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_phrases_of_many_texts_are_hashed_together(monkeypatch):
+    calls = []
+    hashed = repeated_passages.windows
+    monkeypatch.setattr(repeated_passages, "windows", lambda *given: calls.append(given) or hashed(*given))
+    texts = [text for text in _texts().values() if text] + ["one two", None]
+
+    def phrases(batches):
+        rows = [row for batch in repeated_passages._phrase_batches(batches) for row in batch.to_pylist()]
+        return {(row["id"], row["code"], row["phrase"]) for row in rows}, len(rows)
+
+    found = phrases([pa.record_batch({"id": list(range(len(texts))), "text": texts})])
+    assert len(calls) == 1
+    # Neighbours don't matter: each text names the same phrases on its own, and each of them once.
+    alone = phrases([pa.record_batch({"id": [key], "text": pa.array([text], pa.string())}) for key, text in enumerate(texts)])
+    assert found == alone and len(found[0]) == found[1]
